@@ -93,6 +93,7 @@ def with_geohash(
         )
         for j in range(6)
     ]
-    return staged.withColumn(out, F.concat(*chars)).drop(
+    inside = F.col("__gh_lon").isNotNull() & F.col("__gh_lat").isNotNull()
+    return staged.withColumn(out, F.when(inside, F.concat(*chars))).drop(
         "__gh_lon", "__gh_lat", "__gh_x0", "__gh_y0", "__gh_x", "__gh_y", "__gh_code"
     )
