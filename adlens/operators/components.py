@@ -46,11 +46,8 @@ def _large_star(e: DataFrame) -> DataFrame:
         "u", F.least("u", "m").alias("m")
     )
     bigger = sym.where(F.col("v") > F.col("u"))
-    return (
-        bigger.join(mins, on="u")
-        .select(F.col("v").alias("u"), F.col("m").alias("v"))
-        .distinct()
-    )
+    # Duplicates are removed once, at the end of the following small-star step.
+    return bigger.join(mins, on="u").select(F.col("v").alias("u"), F.col("m").alias("v"))
 
 
 def _small_star(e: DataFrame) -> DataFrame:
@@ -65,12 +62,16 @@ def _small_star(e: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(e: DataFrame) -> bool:
-    """True when every node has one parent and every parent is a root."""
-    multi = e.groupBy("u").count().where(F.col("count") > 1).limit(1).count()
-    if multi:
-        return False
-    parents_with_parent = e.select(F.col("v").alias("u")).join(e.select("u"), on="u", how="left_semi")
-    return parents_with_parent.limit(1).count() == 0
+    """True when every node has at most one parent and no parent has a parent.
+
+    One aggregation over both edge ends answers both questions in one job.
+    """
+    ends = e.select(F.col("u").alias("node"), F.lit(1).alias("out"), F.lit(0).alias("inn")).unionByName(
+        e.select(F.col("v").alias("node"), F.lit(0).alias("out"), F.lit(1).alias("inn"))
+    )
+    degrees = ends.groupBy("node").agg(F.sum("out").alias("out"), F.sum("inn").alias("inn"))
+    bad = degrees.where((F.col("out") > 1) | ((F.col("out") >= 1) & (F.col("inn") >= 1)))
+    return bad.limit(1).count() == 0
 
 
 def connected_components(
