@@ -23,6 +23,7 @@ def test_region_report_on_odd_rows(spark, data_root):
     same_bag(got, want)
 
 
+
 def test_report_laws_and_totals_agree(spark, sf001):
     region = jobs.region_report(spark, sf001)
     totals = jobs.report_totals(spark, sf001).collect()[0]
