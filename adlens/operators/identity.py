@@ -128,11 +128,17 @@ def component_members(labels: DataFrame) -> DataFrame:
 def identifier_fanout(events: DataFrame) -> DataFrame:
     """``(id, linked_ids)``: distinct other identifiers seen on a shared event.
 
-    An event holds at most fifteen identifiers, so its pairs are bounded;
-    pairs are de-duplicated with a shuffle on the pair itself (spreading a
-    hot identifier over all partitions) before the per-identifier count.
+    An event holds at most fifteen identifiers, so its pairs are bounded.
+    Identifier sets are de-duplicated first (a device's repeated events give
+    one set, not one set per event), then pairs are de-duplicated with a
+    shuffle on the pair itself, which spreads a hot identifier over all
+    partitions, before the per-identifier count.
     """
-    ids = events_with_ids(events.select(*_id_source_columns(events))).select("ids")
+    ids = (
+        events_with_ids(events.select(*_id_source_columns(events)))
+        .select(F.array_sort("ids").alias("ids"))
+        .distinct()
+    )
     pairs = (
         ids.select("ids", F.explode("ids").alias("id"))
         .select("id", F.explode("ids").alias("other"))
