@@ -92,3 +92,21 @@ def test_region_counts_sum_to_rows(spark, sf001):
     counts = jobs.region_event_counts(spark, sf001)
     total = counts.agg(F.sum("event_count")).collect()[0][0]
     assert total == spark.read.parquet(f"{sf001}/ad_events.parquet").count()
+
+
+def test_database_rows_are_the_region_counts(spark, sf001):
+    # Without a connection the job only returns the rows one run would append.
+    got = rows_of(jobs.region_counts_to_database(spark, sf001))
+    want = duckdb_rows(sf001, reference_sql("region_event_counts"))
+    same_bag(got, want)
+
+
+def test_database_append_needs_a_table(spark):
+    from adlens.sinks.jdbc import append_to_table
+
+    rows = spark.createDataFrame([("p", "c", 1)], "provincename string, cityname string, event_count long")
+    try:
+        append_to_table(rows, "jdbc:none", "")
+    except ValueError:
+        return
+    raise AssertionError("an empty table name was accepted")
