@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from adlens.functions import tags as tg
 from adlens.functions.ids import device_ids, primary_id
 from adlens.operators.events import with_app, with_location
-from adlens.session import bounded_broadcast
+from adlens.session import BROADCAST_ROW_LIMIT, bounded_broadcast, fits_broadcast
 from adlens.sources.lookups import geo_cell_areas, stopword_set
 
 AD_SLOT = "ad_slot"
@@ -107,6 +107,23 @@ def sum_tags(rows: DataFrame, key: str, weight: Column | None = None) -> DataFra
     return rows.groupBy(key, "tag").agg(F.sum(w).cast("long").alias("weight"))
 
 
+def area_rows(keyed: DataFrame, cells: DataFrame, key: str = "user_id") -> DataFrame:
+    """``(key, tag, weight)`` business-area tags, events counted per (key, cell) before the cell join.
+
+    Used when the cell cache is too large to broadcast: the join then
+    shuffles one row per (key, cell) instead of one row per event with all its
+    tag columns.
+    """
+    per_cell = (
+        with_location(keyed.select(key, "long", "lat"))
+        .where(F.col("geohash").isNotNull())
+        .groupBy(key, "geohash")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    joined = per_cell.join(geo_cell_areas(cells), on="geohash")
+    return joined.select(key, F.explode(tg.area_tags(F.col("area_names"))).alias("tag"), F.col("n").alias("weight"))
+
+
 def user_profiles(
     events: DataFrame,
     families: Sequence[str] = ALL_FAMILIES,
@@ -114,12 +131,25 @@ def user_profiles(
     stopwords: DataFrame | None = None,
     cells: DataFrame | None = None,
     extra: Callable[[DataFrame], Column] | None = None,
+    max_broadcast_cells: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
-    """``(user_id, tag, weight)``: tag occurrences summed per primary identifier."""
+    """``(user_id, tag, weight)``: tag occurrences summed per primary identifier.
+
+    Business areas are joined at event level when the cell cache fits a
+    broadcast; otherwise they are counted per (user, cell) first and joined
+    on that smaller set.
+    """
     keyed = with_ids(events)
-    tagged = event_tags(keyed, families, dictionary, cells, extra)
+    areas_apart = (
+        BUSINESS_AREA in families and cells is not None and not fits_broadcast(geo_cell_areas(cells), max_broadcast_cells)
+    )
+    event_families = [f for f in families if not (areas_apart and f == BUSINESS_AREA)]
+    tagged = event_tags(keyed, event_families, dictionary, cells, extra)
     rows = explode_tags(tagged, "user_id", stopwords if KEYWORD in families else None)
-    return sum_tags(rows, "user_id")
+    if not areas_apart:
+        return sum_tags(rows, "user_id")
+    weighted = rows.withColumn("weight", F.lit(1).cast("long")).unionByName(area_rows(keyed, cells))
+    return sum_tags(weighted, "user_id", F.col("weight"))
 
 
 def keyword_occurrences(events: DataFrame, stopwords: DataFrame) -> DataFrame:

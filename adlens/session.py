@@ -51,13 +51,17 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     fs.delete(hpath, True)
 
 
+def fits_broadcast(lookup: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """True when the lookup has at most ``max_rows`` rows; counting stops after ``max_rows + 1``."""
+    return lookup.limit(max_rows + 1).count() <= max_rows
+
+
 def bounded_broadcast(lookup: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark a lookup for broadcast only after checking that it is small.
 
-    Counting stops after ``max_rows + 1`` rows.  A larger lookup is returned
-    unmarked, so the join falls back to a shuffle join (and adaptive execution
-    may still pick a broadcast at run time).
+    A larger lookup is returned unmarked, so the join falls back to a shuffle
+    join (and adaptive execution may still pick a broadcast at run time).
     """
-    if lookup.limit(max_rows + 1).count() <= max_rows:
+    if fits_broadcast(lookup, max_rows):
         return F.broadcast(lookup)
     return lookup

@@ -35,6 +35,24 @@ def test_user_profiles_match_model(spark, sf001):
     assert _counter(jobs.user_profiles_daily(spark, sf001)) == bf.profiles(sf001)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_profiles_with_unbroadcast_cell_cache(spark, data_root, folder):
+    # A broadcast limit of zero cells takes the path for caches too large to
+    # broadcast: events are counted per (user, cell) before the cell join.
+    from adlens.operators.tagging import ALL_FAMILIES, user_profiles
+
+    d = f"{data_root}/{folder}"
+    got = user_profiles(
+        spark.read.parquet(f"{d}/ad_events.parquet"),
+        ALL_FAMILIES,
+        dictionary=jobs._dictionary(spark, d),
+        stopwords=jobs._stopwords(spark, d),
+        cells=jobs._cells(spark, d),
+        max_broadcast_cells=0,
+    )
+    assert _counter(got) == bf.profiles(d)
+
+
 def test_tag_hand_cases(spark):
     from adlens.operators.tagging import ALL_FAMILIES, user_profiles
     from adlens.schema import EVENT_SCHEMA
