@@ -110,3 +110,18 @@ def test_database_append_needs_a_table(spark):
     except ValueError:
         return
     raise AssertionError("an empty table name was accepted")
+
+
+def test_app_reports_with_unbroadcast_dictionary(spark, data_root):
+    # A broadcast limit of zero apps takes the path for dictionaries too large
+    # to broadcast: measures are summed per app id before the dictionary join.
+    from adlens.operators import reports as rp
+    from adlens.sources.lookups import app_dictionary
+
+    odd = f"{data_root}/odd"
+    events = spark.read.parquet(f"{odd}/ad_events.parquet")
+    dictionary = app_dictionary(spark.read.parquet(f"{odd}/app_dictionary.parquet"))
+    same_bag(rows_of(rp.app_report(events, dictionary, max_broadcast_apps=0)),
+             duckdb_rows(odd, reference_sql("app_report")))
+    same_bag(rows_of(rp.region_app_report(events, dictionary, max_broadcast_apps=0)),
+             duckdb_rows(odd, reference_sql("region_app_report")))
