@@ -51,12 +51,16 @@ def event_measures(events: DataFrame) -> DataFrame:
     )
 
 
-def with_app(events: DataFrame, dictionary: DataFrame, column: str = "app") -> DataFrame:
+def with_app(
+    events: DataFrame, dictionary: DataFrame, column: str = "app", size_checked: bool = False
+) -> DataFrame:
     """Add the resolved app name: own non-blank name, else the dictionary's, else NULL.
 
-    The dictionary has a fixed size, so it is broadcast after a row-count check.
+    The dictionary has a fixed size, so it is broadcast after a row-count check
+    (``size_checked``: the caller has already made that check).
     """
-    joined = events.join(bounded_broadcast(dictionary), on="appid", how="left")
+    lookup = F.broadcast(dictionary) if size_checked else bounded_broadcast(dictionary)
+    joined = events.join(lookup, on="appid", how="left")
     return joined.withColumn(
         column,
         F.when(non_blank("appname"), F.col("appname")).otherwise(F.col("app_name")),

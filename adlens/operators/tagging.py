@@ -56,6 +56,7 @@ def event_tags(
     dictionary: DataFrame | None = None,
     cells: DataFrame | None = None,
     extra: Callable[[DataFrame], Column] | None = None,
+    cells_size_checked: bool = False,
 ) -> DataFrame:
     """Add ``tags``: the event's tag occurrences as ``array<struct<tag, kw>>``.
 
@@ -84,7 +85,9 @@ def event_tags(
         if cells is None:
             raise ValueError("the business-area family needs the geo-cell cache")
         df = with_location(df)
-        df = df.join(bounded_broadcast(geo_cell_areas(cells)), on="geohash", how="left")
+        areas = geo_cell_areas(cells)
+        lookup = F.broadcast(areas) if cells_size_checked else bounded_broadcast(areas)
+        df = df.join(lookup, on="geohash", how="left")
         parts.append(_plain(tg.area_tags(F.col("area_names"))))
     if extra is not None:
         parts.append(_plain(F.coalesce(extra(df), F.array().cast("array<string>"))))
@@ -141,10 +144,12 @@ def user_profiles(
     """
     keyed = with_ids(events)
     areas_apart = (
-        BUSINESS_AREA in families and cells is not None and not fits_broadcast(geo_cell_areas(cells), max_broadcast_cells)
+        BUSINESS_AREA in families
+        and cells is not None
+        and not fits_broadcast(geo_cell_areas(cells), max_broadcast_cells)
     )
     event_families = [f for f in families if not (areas_apart and f == BUSINESS_AREA)]
-    tagged = event_tags(keyed, event_families, dictionary, cells, extra)
+    tagged = event_tags(keyed, event_families, dictionary, cells, extra, cells_size_checked=True)
     rows = explode_tags(tagged, "user_id", stopwords if KEYWORD in families else None)
     if not areas_apart:
         return sum_tags(rows, "user_id")
