@@ -77,6 +77,8 @@ def _norm(v):
         return round(v, 6)
     if isinstance(v, list):
         return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if hasattr(v, "asDict"):
         return tuple(_norm(x) for x in v)
     return v
