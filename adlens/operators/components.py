@@ -28,15 +28,12 @@ DEFAULT_MAX_ROUNDS = 100
 
 
 def _oriented(edges: DataFrame) -> DataFrame:
-    """Distinct edges as (u, v) with u > v; self-loops dropped."""
-    return (
-        edges.where(F.col("src") != F.col("dst"))
-        .select(
-            F.greatest("src", "dst").alias("u"),
-            F.least("src", "dst").alias("v"),
-        )
-        .distinct()
-    )
+    """Distinct edges as (u, v) with u >= v; self-loops are kept as (u, u) so
+    that vertices seen only on a self-loop are still known."""
+    return edges.select(
+        F.greatest("src", "dst").alias("u"),
+        F.least("src", "dst").alias("v"),
+    ).distinct()
 
 
 def _large_star(e: DataFrame) -> DataFrame:
@@ -89,10 +86,10 @@ def connected_components(
     partial labels.
     """
     folder = work_folder(spark, "components")
-    current = _oriented(edges)
     path = f"{folder}/round-0"
-    current.write.parquet(path)
-    current = spark.read.parquet(path)
+    _oriented(edges).write.parquet(path)
+    base = spark.read.parquet(path)
+    current = base.where(F.col("u") != F.col("v"))
     converged = False
     for round_no in range(1, max_rounds + 1):
         nxt = _small_star(_large_star(current))
@@ -105,7 +102,8 @@ def connected_components(
     if not converged:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
-    ends = edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id")))
+    # Every endpoint, from the stored first round rather than the source plan.
+    ends = base.select(F.col("u").alias("id")).unionByName(base.select(F.col("v").alias("id")))
     if vertices is not None:
         ends = ends.unionByName(vertices.select("id"))
     all_ids = ends.distinct()
