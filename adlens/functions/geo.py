@@ -48,8 +48,9 @@ def _exact(v: Column, guess: Column, low: float, span: float) -> Column:
     return F.least(F.greatest(index, F.lit(0)), F.lit(cells - 1)).cast("long")
 
 
-def _bit(x: Column, i: int) -> Column:
-    return F.shiftright(x, i).bitwiseAND(F.lit(1).cast("long"))
+# Bit spreading for the interleave: after these four steps bit i of a
+# 16-bit value sits at bit 2i (shift, then mask).
+_SPREAD_STEPS = [(8, 0x00FF00FF), (4, 0x0F0F0F0F), (2, 0x33333333), (1, 0x55555555)]
 
 
 def with_geohash(
@@ -79,10 +80,15 @@ def with_geohash(
             "__gh_y": _exact(F.col("__gh_lat"), F.col("__gh_y0"), -90.0, 180.0),
         }
     )
-    code = F.lit(0).cast("long")
-    for i in range(_BITS_PER_AXIS):
-        code = code.bitwiseOR(F.shiftleft(_bit(F.col("__gh_x"), i), 2 * i + 1))
-        code = code.bitwiseOR(F.shiftleft(_bit(F.col("__gh_y"), i), 2 * i))
+    for shift, mask in _SPREAD_STEPS:
+        staged = staged.withColumns(
+            {
+                c: F.col(c).bitwiseOR(F.shiftleft(F.col(c), shift)).bitwiseAND(F.lit(mask).cast("long"))
+                for c in ("__gh_x", "__gh_y")
+            }
+        )
+    # Longitude bits take the odd positions, latitude bits the even ones.
+    code = F.shiftleft(F.col("__gh_x"), 1).bitwiseOR(F.col("__gh_y"))
     staged = staged.withColumn("__gh_code", code)
     alphabet = F.lit(GEOHASH_ALPHABET)
     chars = [
