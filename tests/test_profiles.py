@@ -40,14 +40,15 @@ def test_profiles_with_unbroadcast_cell_cache(spark, data_root, folder):
     # A broadcast limit of zero cells takes the path for caches too large to
     # broadcast: events are counted per (user, cell) before the cell join.
     from adlens.operators.tagging import ALL_FAMILIES, user_profiles
+    from adlens.sources.lookups import app_dictionary
 
     d = f"{data_root}/{folder}"
     got = user_profiles(
         spark.read.parquet(f"{d}/ad_events.parquet"),
         ALL_FAMILIES,
-        dictionary=jobs._dictionary(spark, d),
-        stopwords=jobs._stopwords(spark, d),
-        cells=jobs._cells(spark, d),
+        dictionary=app_dictionary(spark.read.parquet(f"{d}/app_dictionary.parquet")),
+        stopwords=spark.read.parquet(f"{d}/stopwords.parquet"),
+        cells=spark.read.parquet(f"{d}/geo_cells.parquet"),
         max_broadcast_cells=0,
     )
     assert _counter(got) == bf.profiles(d)
