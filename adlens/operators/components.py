@@ -9,7 +9,8 @@ long chains stay cheap.
 
 Each node keeps only the minimum of its neighbours (a partial aggregation),
 never its neighbour list, so a hub with millions of neighbours costs no more
-memory in one task than any other node.  Edges are written to a fresh folder
+memory in one task than any other node.  The minima are stored before they are
+joined back, so that a hub's edges are split over tasks.  Edges are written to a fresh folder
 under the checkpoint root after every round: that cuts the lineage, keeps
 plan sizes flat, and lets a lost executor recompute from the last round.
 
@@ -36,26 +37,29 @@ def _oriented(edges: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def _large_star(e: DataFrame) -> DataFrame:
-    """Attach every larger neighbour of a node to the node's smallest neighbour."""
-    sym = e.select("u", "v").unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    mins = sym.groupBy("u").agg(F.min("v").alias("m")).select(
-        "u", F.least("u", "m").alias("m")
-    )
-    bigger = sym.where(F.col("v") > F.col("u"))
+def _both_ways(e: DataFrame) -> DataFrame:
+    return e.select("u", "v").unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
+
+
+def _minima(e: DataFrame) -> DataFrame:
+    """Each node with the smallest of its neighbours and itself."""
+    return e.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+
+
+def _large_star(e: DataFrame, minima: DataFrame) -> DataFrame:
+    """Attach every larger neighbour of a node to the node's smallest neighbour.
+
+    ``minima`` is read from storage: adaptive execution splits a hub's rows only
+    when both sides of the join come straight from a shuffle.
+    """
+    bigger = _both_ways(e).where(F.col("v") > F.col("u"))
     # Duplicates are removed once, at the end of the following small-star step.
-    return bigger.join(mins, on="u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return bigger.join(minima, on="u").select(F.col("v").alias("u"), F.col("m").alias("v"))
 
 
-def _small_star(e: DataFrame) -> DataFrame:
-    """Attach a node and its smaller neighbours to the smallest of them."""
-    mins = e.groupBy("u").agg(F.min("v").alias("m"))
-    moved = (
-        e.join(mins, on="u")
-        .where(F.col("v") != F.col("m"))
-        .select(F.col("v").alias("u"), F.col("m").alias("v"))
-    )
-    return moved.unionByName(mins.select("u", F.col("m").alias("v"))).distinct()
+def _small_star(e: DataFrame, minima: DataFrame) -> DataFrame:
+    """Attach a node's smaller neighbours to the smallest of them (``minima`` as above)."""
+    return e.join(minima, on="u").where(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
 
 
 def _is_star_forest(e: DataFrame) -> bool:
@@ -92,10 +96,16 @@ def connected_components(
     current = base.where(F.col("u") != F.col("v"))
     converged = False
     for round_no in range(1, max_rounds + 1):
-        nxt = _small_star(_large_star(current))
         path = f"{folder}/round-{round_no}"
-        nxt.write.parquet(path)
-        current = spark.read.parquet(path)
+
+        def kept(df: DataFrame, name: str) -> DataFrame:
+            df.write.parquet(f"{path}/{name}")
+            return spark.read.schema(df.schema).parquet(f"{path}/{name}")
+
+        large = kept(_large_star(current, kept(_minima(_both_ways(current)), "large-minima")), "large-star")
+        minima = kept(_minima(large), "small-minima")
+        moved = _small_star(large, minima).unionByName(minima.select("u", F.col("m").alias("v")))
+        current = kept(moved.distinct(), "edges")
         if _is_star_forest(current):
             converged = True
             break
@@ -114,6 +124,6 @@ def connected_components(
     result = labelled.unionByName(roots)
     final_path = f"{folder}/labels"
     result.write.parquet(final_path)
-    for r in range(0, round_no):
+    for r in range(0, round_no + 1):
         remove_own_folder(spark, f"{folder}/round-{r}")
     return spark.read.parquet(final_path)
