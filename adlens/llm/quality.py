@@ -83,7 +83,7 @@ def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float, hidden: int
     """Minimise the non-negative risk with the sigmoid loss by Adam."""
     rng = np.random.default_rng(seed)
     mean, scale = unlabelled.mean(0), unlabelled.std(0) + 1e-3
-    p, u = (((x - mean) / scale).clip(-8, 8).astype(np.float64) for x in (positive, unlabelled))
+    p, u = (((x - mean) / scale).clip(-8, 8).astype(np.float32) for x in (positive, unlabelled))
     layers = [rng.normal(0, WIDTH**-0.5, (WIDTH, hidden)), np.zeros(hidden), rng.normal(0, hidden**-0.5, hidden), np.zeros(())]
     first, second, step = [np.zeros_like(w) for w in layers], [np.zeros_like(w) for w in layers], 0
     for _ in range(epochs):
