@@ -20,12 +20,15 @@ def test_duplicates_match_duckdb(spark, data_root):
     assert got == want
 
 
-def test_duplicates_same_without_broadcast(spark, data_root):
+def test_duplicates_same_as_grouping_whole_rows(spark, data_root):
     from adlens.operators.quality import duplicate_rows
 
     events = spark.read.parquet(f"{data_root}/odd/ad_events.parquet")
     filtered = sorted(tuple(r) for r in duplicate_rows(events).collect())
-    grouped = sorted(tuple(r) for r in duplicate_rows(events, max_repeated_hashes=0).collect())
+    grouped = sorted(
+        (r.sessionid, r.requestmode, r.requestdate, r["count"])
+        for r in events.groupBy(*events.columns).count().where("count > 1").collect()
+    )
     assert filtered == grouped and len(filtered) > 0
 
 
