@@ -23,14 +23,28 @@ def _type_of(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
+def _whole_document(text: Column) -> Column:
+    """The JSON document that makes up all of ``text``, else NULL.
+
+    The parser stops at the end of the first document and would accept text
+    after it.  Inside an array and inside an object no rest can hide: what is
+    valid in one of them is not in the other.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    held = F.try_parse_json(F.concat(F.lit('{"d":'), text, F.lit("}")))
+    alone = listed.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(held, "$.d", "variant"))
+
+
 def parsed_responses(responses: DataFrame) -> DataFrame:
     """Add ``doc`` (the parsed JSON object or NULL), ``parsed`` and ``status``.
 
     ``status`` is the integer value of the status field, whether number or
     numeric text; 0 when missing; NULL when the document does not parse as an
-    object.
+    object.  Text after the object, or an object that repeats a key, makes a
+    response that does not parse.
     """
-    doc = F.try_parse_json(F.col("response"))
+    doc = _whole_document(F.col("response"))
     with_doc = responses.withColumn("__doc", doc)
     ok = is_object(F.col("__doc"))
     status_value = F.try_variant_get(F.col("__doc"), "$.status", "variant")
