@@ -123,9 +123,8 @@ def test_profile_store_upsert_job_keeps_history(spark, sf001):
 
 
 def _parse_value(v: str):
-    import re
-
-    return [(m.group(1), int(m.group(2))) for m in re.finditer(r"\((.*?),(-?[0-9]+)\)(?=,\(|$)", v)]
+    entries = (e.rpartition(",") for e in v[1:-1].split("),(") if e)
+    return [(tag, int(weight)) for tag, _, weight in entries]
 
 
 def test_history_totals_and_latest(spark, data_root):
