@@ -87,11 +87,11 @@ def region_counts_to_database(
     """Event counts per province and city, appended to a database table when given one.
 
     Returns the rows one run appends.  Without ``url`` and ``table`` nothing is
-    written.
+    written; one without the other is an error.
     """
     counts = rp.region_counts(_events(spark, data_dir))
-    if url and table:
-        append_to_table(counts, url, table, properties)
+    if url or table:
+        append_to_table(counts, url or "", table or "", properties)
     return counts
 
 

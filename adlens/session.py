@@ -28,7 +28,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if root:
         return root.rstrip("/")
     master = spark.conf.get("spark.master", "")
-    if master.startswith("local"):
+    if master == "local" or master.startswith("local["):
         root = tempfile.mkdtemp(prefix="adlens-checkpoints-")
         spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)

@@ -19,8 +19,8 @@ def append_to_table(
     caps the number of concurrent writers (partitions) so a large job does not
     open one connection per task against a small database.
     """
-    if not table:
-        raise ValueError("a target table name is required")
+    if not url or not table:
+        raise ValueError("a database URL and a target table name are required")
     out = rows
     if max_connections is not None:
         out = rows.coalesce(max_connections)
