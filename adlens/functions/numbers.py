@@ -25,6 +25,7 @@ DECIMAL_TEXT = r"^[\x00-\x20]*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?
 PRICE_LIMIT = 1e22
 # Money is summed exactly with six decimal places.
 MONEY_TYPE = "decimal(28,6)"
+SUM_TYPE = "decimal(38,6)"
 
 
 def parse_int(c: str | Column) -> Column:
@@ -61,5 +62,37 @@ def price_as_money(c: str | Column, condition: Column | None = None) -> Column:
 
 
 def money_to_units(c: str | Column) -> Column:
-    """Exact sum of prices (thousandths) to a double amount in currency units."""
-    return col_(c).cast("double") / F.lit(1000.0)
+    """Exact sum of prices (thousandths) to the nearest double amount in currency units.
+
+    Going through text moves the decimal point exactly; dividing doubles would round twice.
+    """
+    return F.concat(col_(c).cast(SUM_TYPE).cast("string"), F.lit("e-3")).cast("double")
+
+
+def double_texts(*columns: str | Column) -> Column:
+    """An array with each finite number as the shortest decimal that reads back as the same double.
+
+    Each has at least one digit after the point; from 10000000 on, and below
+    0.001 except 0.0, one digit before the point and an exponent, as in
+    ``1.2345678E7``.  A plain cast to text may add digits that aren't needed;
+    beyond 1e17 the last digit can still differ from the nearest choice.
+    """
+
+    def shortest(value: Column) -> Column:
+        tries = [F.format_string(f"%.{digits - 1}e", value) for digits in (15, 16, 17)]
+        return F.when(value == 0, F.lit("0.0")).otherwise(
+            F.coalesce(*[F.when(t.cast("double") == value, t) for t in tries], value.cast("string"))
+        )
+
+    def laid_out(text: Column) -> Column:
+        exponent = F.regexp_extract(text, r"[eE]([+-]?[0-9]+)\z", 1).try_cast("int")
+        plain = F.when(exponent.between(-3, 6), _short(text.try_cast("decimal(38,20)").cast("string")))
+        scientific = F.concat(_short(F.regexp_extract(text, r"^[^eE]+", 0)), F.lit("E"), exponent.cast("string"))
+        return F.coalesce(plain, scientific, text)
+
+    return F.transform(F.transform(F.array(*[col_(c).cast("double") for c in columns]), shortest), laid_out)
+
+
+def _short(text: Column) -> Column:
+    """Decimal text without closing zeros, one digit after the point kept."""
+    return F.regexp_replace(text, r"(\.[0-9]+?)0+\z", "$1")

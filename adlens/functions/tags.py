@@ -43,11 +43,15 @@ def carrier_code() -> Column:
     return _code(text_or_empty("ispname"), CARRIER_CODES, CARRIER_OTHER)
 
 
-def ad_slot_tags() -> Column:
-    """'LC' + slot type padded to two digits when positive; 'LN' + slot name when non-blank."""
+def ad_slot_tags(blank_names: bool = False) -> Column:
+    """'LC' + slot type padded to two digits when positive; 'LN' + slot name when non-blank.
+
+    With ``blank_names`` only slots whose name is blank get an 'LN' tag, to find unnamed slots.
+    """
     slot = F.col("adspacetype")
     lc = F.when(number_or_zero(slot) > 0, F.format_string("LC%02d", slot))
-    ln = F.when(non_blank("adspacetypename"), F.concat(F.lit("LN"), F.col("adspacetypename")))
+    named = non_blank("adspacetypename")
+    ln = F.when(~named if blank_names else named, F.concat(F.lit("LN"), text_or_empty("adspacetypename")))
     return F.array_compact(F.array(lc, ln))
 
 

@@ -11,7 +11,6 @@ from adlens.functions.ids import device_ids, primary_id
 from adlens.functions.measures import MONEY_SUFFIX, measure_columns
 from adlens.functions.text import non_blank, text_or_empty
 from adlens.schema import MONEY_MEASURES
-from adlens.session import bounded_broadcast
 
 
 def region_keys() -> dict[str, Column]:
@@ -51,16 +50,9 @@ def event_measures(events: DataFrame) -> DataFrame:
     )
 
 
-def with_app(
-    events: DataFrame, dictionary: DataFrame, column: str = "app", size_checked: bool = False
-) -> DataFrame:
-    """Add the resolved app name: own non-blank name, else the dictionary's, else NULL.
-
-    The dictionary has a fixed size, so it is broadcast after a row-count check
-    (``size_checked``: the caller has already made that check).
-    """
-    lookup = F.broadcast(dictionary) if size_checked else bounded_broadcast(dictionary)
-    joined = events.join(lookup, on="appid", how="left")
+def with_app(events: DataFrame, dictionary: DataFrame, column: str = "app") -> DataFrame:
+    """Add the resolved app name: own non-blank name, else the dictionary's, else NULL."""
+    joined = events.join(dictionary, on="appid", how="left")
     return joined.withColumn(
         column,
         F.when(non_blank("appname"), F.col("appname")).otherwise(F.col("app_name")),

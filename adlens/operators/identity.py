@@ -17,9 +17,7 @@ from pyspark.sql import functions as F
 
 from adlens.functions.ids import device_ids, id_columns
 from adlens.operators.components import connected_components
-from adlens.operators.tagging import IDENTITY_FAMILIES, event_tags
-from adlens.session import bounded_broadcast
-from adlens.sources.lookups import stopword_set
+from adlens.operators.tagging import BUSINESS_AREA, IDENTITY_FAMILIES, event_tags, without_stopwords
 
 
 def events_with_ids(events: DataFrame) -> DataFrame:
@@ -49,27 +47,26 @@ def identity_components(spark: SparkSession, events: DataFrame) -> DataFrame:
 
 
 def identity_vertices(
-    events: DataFrame, dictionary: DataFrame, stopwords: DataFrame
+    events: DataFrame, dictionary: DataFrame, stopwords: DataFrame, cells: DataFrame | None = None
 ) -> DataFrame:
-    """``(id, tag, weight)``: each event's tags on its first identifier, plus its identifiers at weight 0."""
+    """``(id, tag, weight)``: each event's tags on its first identifier, plus its identifiers at weight 0.
+
+    With ``cells``, the geo-cell cache, business areas are among the tags.
+    """
     keyed = events_with_ids(events)
-    tagged = event_tags(keyed, IDENTITY_FAMILIES, dictionary=dictionary)
+    families = IDENTITY_FAMILIES if cells is None else (*IDENTITY_FAMILIES, BUSINESS_AREA)
+    tagged = event_tags(keyed, families, dictionary, cells)
     entries = F.concat(
-        F.transform(
-            "tags",
-            lambda t: F.struct(t["tag"].alias("tag"), t["kw"].alias("kw"), F.lit(1).cast("long").alias("w")),
-        ),
+        F.col("tags"),
         F.transform(
             "ids",
             lambda i: F.struct(
-                i.alias("tag"), F.lit(None).cast("string").alias("kw"), F.lit(0).cast("long").alias("w")
+                i.alias("tag"), F.lit(None).cast("string").alias("kw"), F.lit(0).cast("long").alias("weight")
             ),
         ),
     )
     rows = tagged.select(F.col("first_id").alias("id"), F.inline(entries))
-    stop = bounded_broadcast(stopword_set(stopwords))
-    rows = rows.join(stop, rows["kw"] == stop["word"], "left_anti")
-    return rows.groupBy("id", "tag").agg(F.sum("w").cast("long").alias("weight"))
+    return without_stopwords(rows, "kw", stopwords).groupBy("id", "tag").agg(F.sum("weight").cast("long").alias("weight"))
 
 
 def unified_profiles(vertices: DataFrame, labels: DataFrame) -> DataFrame:

@@ -1,10 +1,9 @@
 """User tag profiles: per-event tag occurrences summed per user.
 
-An event yields tags from seven families.  Lookups are joined at event level
-(app dictionary and geo-cell cache are fixed-size and broadcast after a size
-check); the tag lists are exploded and stop words removed by a broadcast anti
-join on the keyword token; then one hash aggregation sums occurrences per
-(key, tag).  The aggregation is partial before the shuffle, so the shared
+An event yields tags from seven families.  The lookups (app dictionary,
+geo-cell cache, stop words) are joined at event level; Spark broadcasts them by
+their measured size.  The tag lists are exploded and one hash aggregation sums
+the weights per (key, tag).  The aggregation is partial before the shuffle, so the shared
 "other" user of identifier-less events - a hot key - sends one row per tag
 per task, never one row per event.
 """
@@ -15,12 +14,12 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from adlens.functions import tags as tg
 from adlens.functions.ids import device_ids, primary_id
 from adlens.operators.events import with_app, with_location
-from adlens.session import BROADCAST_ROW_LIMIT, bounded_broadcast, fits_broadcast
-from adlens.sources.lookups import geo_cell_areas, stopword_set
+from adlens.sources.lookups import geo_cell_areas
 
 AD_SLOT = "ad_slot"
 CHANNEL = "channel"
@@ -29,20 +28,44 @@ DEVICE = "device"
 KEYWORD = "keyword"
 REGION = "region"
 BUSINESS_AREA = "business_area"
+# Slot types, with an 'LN' tag only for slots that have no name; not among the usual families.
+UNNAMED_AD_SLOT = "unnamed_ad_slot"
 
 ALL_FAMILIES = (AD_SLOT, CHANNEL, APP, DEVICE, KEYWORD, REGION, BUSINESS_AREA)
 # Families that count toward merged identities (business areas are left out).
 IDENTITY_FAMILIES = (AD_SLOT, CHANNEL, APP, DEVICE, KEYWORD, REGION)
 
-_TAG_TYPE = "array<struct<tag:string,kw:string>>"
+_TAG_TYPE = "array<struct<tag:string,kw:string,weight:bigint>>"
+
+TagRule = Callable[[DataFrame], Column]
+
+
+def _tag(tag: Column, kw: Column | None = None, weight: Column | None = None) -> Column:
+    return F.struct(
+        tag.cast("string").alias("tag"),
+        (F.lit(None) if kw is None else kw).cast("string").alias("kw"),
+        (F.lit(1) if weight is None else weight).cast("long").alias("weight"),
+    )
 
 
 def _plain(arr: Column) -> Column:
-    return F.transform(arr, lambda t: F.struct(t.alias("tag"), F.lit(None).cast("string").alias("kw")))
+    return F.transform(arr, lambda t: _tag(t))
 
 
 def _keyword(arr: Column) -> Column:
-    return F.transform(arr, lambda t: F.struct(F.concat(F.lit("K"), t).alias("tag"), t.alias("kw")))
+    return F.transform(arr, lambda t: _tag(F.concat(F.lit("K"), t), kw=t))
+
+
+def _from_rule(events: DataFrame, rule: TagRule) -> Column:
+    """A caller's tags: texts that weigh 1, or structs of a tag and its integer weight."""
+    given = rule(events)
+    element = events.select(given.alias("given")).schema["given"].dataType.elementType
+    if isinstance(element, StructType):
+        tag, weight = element.names
+        given = F.transform(given, lambda t: _tag(t[tag], weight=t[weight]))
+    else:
+        given = _plain(given)
+    return F.coalesce(given, F.array().cast(_TAG_TYPE))
 
 
 def with_ids(events: DataFrame) -> DataFrame:
@@ -55,19 +78,21 @@ def event_tags(
     families: Sequence[str] = ALL_FAMILIES,
     dictionary: DataFrame | None = None,
     cells: DataFrame | None = None,
-    extra: Callable[[DataFrame], Column] | None = None,
-    cells_size_checked: bool = False,
+    extra: TagRule | None = None,
 ) -> DataFrame:
-    """Add ``tags``: the event's tag occurrences as ``array<struct<tag, kw>>``.
+    """Add ``tags``: the event's tag occurrences as ``array<struct<tag, kw, weight>>``.
 
     ``kw`` holds the raw keyword token for keyword tags (NULL otherwise) so
     stop words can be removed by a join.  ``extra`` is a caller's own tag rule:
-    a function of the event DataFrame returning an ``array<string>`` column.
+    a function of the event DataFrame that returns a column of type
+    ``array<string>``, or ``array<struct<tag, weight>>`` with integer weights.
     """
     df = events
     parts: list[Column] = []
     if AD_SLOT in families:
         parts.append(_plain(tg.ad_slot_tags()))
+    if UNNAMED_AD_SLOT in families:
+        parts.append(_plain(tg.ad_slot_tags(blank_names=True)))
     if CHANNEL in families:
         parts.append(_plain(tg.channel_tags()))
     if APP in families:
@@ -84,47 +109,25 @@ def event_tags(
     if BUSINESS_AREA in families:
         if cells is None:
             raise ValueError("the business-area family needs the geo-cell cache")
-        df = with_location(df)
-        areas = geo_cell_areas(cells)
-        lookup = F.broadcast(areas) if cells_size_checked else bounded_broadcast(areas)
-        df = df.join(lookup, on="geohash", how="left")
+        df = with_location(df).join(geo_cell_areas(cells), on="geohash", how="left")
         parts.append(_plain(tg.area_tags(F.col("area_names"))))
     if extra is not None:
-        parts.append(_plain(F.coalesce(extra(df), F.array().cast("array<string>"))))
+        parts.append(_from_rule(df, extra))
     tags = F.concat(*parts) if parts else F.array().cast(_TAG_TYPE)
     return df.withColumn("tags", tags)
 
 
-def explode_tags(tagged: DataFrame, key: str, stopwords: DataFrame | None) -> DataFrame:
-    """``(key, tag)`` per occurrence, keyword tokens equal to a stop word removed."""
-    rows = tagged.select(F.col(key), F.inline("tags"))
-    if stopwords is not None:
-        stop = bounded_broadcast(stopword_set(stopwords))
-        rows = rows.join(stop, rows["kw"] == stop["word"], "left_anti")
-    return rows.select(key, "tag")
-
-
-def sum_tags(rows: DataFrame, key: str, weight: Column | None = None) -> DataFrame:
-    """One row per (key, tag) with the summed weight (occurrences by default)."""
-    w = F.lit(1).cast("long") if weight is None else weight
-    return rows.groupBy(key, "tag").agg(F.sum(w).cast("long").alias("weight"))
+def without_stopwords(rows: DataFrame, token: str, stopwords: DataFrame) -> DataFrame:
+    """Rows whose ``token`` equals no stop word; rows without a token stay."""
+    return rows.join(stopwords.select("word"), rows[token] == F.col("word"), "left_anti")
 
 
-def area_rows(keyed: DataFrame, cells: DataFrame, key: str = "user_id") -> DataFrame:
-    """``(key, tag, weight)`` business-area tags, events counted per (key, cell) before the cell join.
-
-    Used when the cell cache is too large to broadcast: the join then
-    shuffles one row per (key, cell) instead of one row per event with all its
-    tag columns.
-    """
-    per_cell = (
-        with_location(keyed.select(key, "long", "lat"))
-        .where(F.col("geohash").isNotNull())
-        .groupBy(key, "geohash")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    joined = per_cell.join(geo_cell_areas(cells), on="geohash")
-    return joined.select(key, F.explode(tg.area_tags(F.col("area_names"))).alias("tag"), F.col("n").alias("weight"))
+def explode_tags(tagged: DataFrame, keys: Sequence[str], stopwords: DataFrame | None) -> DataFrame:
+    """``(*keys, tag, weight)`` per occurrence, keyword tokens equal to a stop word removed."""
+    rows = tagged.select(*keys, F.inline("tags"))
+    if stopwords is not None:
+        rows = without_stopwords(rows, "kw", stopwords)
+    return rows.select(*keys, "tag", "weight")
 
 
 def user_profiles(
@@ -133,35 +136,23 @@ def user_profiles(
     dictionary: DataFrame | None = None,
     stopwords: DataFrame | None = None,
     cells: DataFrame | None = None,
-    extra: Callable[[DataFrame], Column] | None = None,
-    max_broadcast_cells: int = BROADCAST_ROW_LIMIT,
+    extra: TagRule | None = None,
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """``(user_id, tag, weight)``: tag occurrences summed per primary identifier.
+    """``(user_id, *by, tag, weight)``: tag weights summed per primary identifier.
 
-    Business areas are joined at event level when the cell cache fits a
-    broadcast; otherwise they are counted per (user, cell) first and joined
-    on that smaller set.
+    ``by`` names further columns of the events to keep apart, such as the day.
     """
-    keyed = with_ids(events)
-    areas_apart = (
-        BUSINESS_AREA in families
-        and cells is not None
-        and not fits_broadcast(geo_cell_areas(cells), max_broadcast_cells)
-    )
-    event_families = [f for f in families if not (areas_apart and f == BUSINESS_AREA)]
-    tagged = event_tags(keyed, event_families, dictionary, cells, extra, cells_size_checked=True)
-    rows = explode_tags(tagged, "user_id", stopwords if KEYWORD in families else None)
-    if not areas_apart:
-        return sum_tags(rows, "user_id")
-    weighted = rows.withColumn("weight", F.lit(1).cast("long")).unionByName(area_rows(keyed, cells))
-    return sum_tags(weighted, "user_id", F.col("weight"))
+    keys = ["user_id", *by]
+    tagged = event_tags(with_ids(events), families, dictionary, cells, extra)
+    rows = explode_tags(tagged, keys, stopwords if KEYWORD in families else None)
+    return rows.groupBy(*keys, "tag").agg(F.sum("weight").cast("long").alias("weight"))
 
 
 def keyword_occurrences(events: DataFrame, stopwords: DataFrame) -> DataFrame:
     """Kept keyword tokens, one row per occurrence."""
     tokens = events.select(F.explode(tg.keyword_tokens()).alias("keyword"))
-    stop = bounded_broadcast(stopword_set(stopwords))
-    return tokens.join(stop, tokens["keyword"] == stop["word"], "left_anti")
+    return without_stopwords(tokens, "keyword", stopwords)
 
 
 def top_keywords(events: DataFrame, stopwords: DataFrame, k: int = 100) -> DataFrame:

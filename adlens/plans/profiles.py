@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adlens.functions.tags import app_tags
 from adlens.functions.text import non_blank
+from adlens.functions.times import leading_date, store_day
+from adlens.operators import audience
 from adlens.operators import identity as idn
 from adlens.operators import profiles as pf
 from adlens.operators import tagging as tg
 from adlens.operators.components import connected_components
+from adlens.operators.events import with_app
+from adlens.plans.ingest import log_to_parquet
 from adlens.schema import (
     AD_EVENTS,
     APP_DICTIONARY,
@@ -21,10 +27,13 @@ from adlens.schema import (
     PROFILE_HISTORY,
     STOPWORDS,
 )
-from adlens.sinks.profile_store import upsert_day
-from adlens.sources.lookups import app_dictionary
+from adlens.session import work_folder
+from adlens.sinks.profile_store import read_store, upsert_day, upsert_days
+from adlens.sources.lookups import app_dictionary, read_dictionary_text, read_stopword_text
 from adlens.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 DEFAULT_PROFILE_DAY = "20261207"
 DEFAULT_UPSERT_DAY = "20261130"
 # Android on Wifi: the default audience of the audience selection job.
@@ -124,23 +133,72 @@ def profile_store_upsert(
     """
     packed = pf.pack_profiles(profiles_for(spark, data_dir, tg.ALL_FAMILIES))
     if store_path:
-        from adlens.sinks.profile_store import read_store
-
         upsert_day(spark, packed, day, store_path)
         return read_store(spark, store_path).select("user_id", "day", "tags")
     history = read_table(spark, data_dir, PROFILE_HISTORY)
     return pf.merge_day(history, packed, day).select("user_id", "day", "tags")
 
 
-def custom_tag_profiles(
-    spark: SparkSession,
-    data_dir: str,
-    rule: Callable[[DataFrame], Column] | None = None,
+def profile_store_history_merge(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
+    """The profile store after writing the profiles of every event day over the stored history.
+
+    An event belongs to the day in its ``requestdate``; the job logs how many
+    events have no usable date and so belong to none.  With ``store_path`` the
+    days are upserted into that store, which is created when absent, and the
+    store is read back.
+    """
+    events = _events(spark, data_dir).withColumn("day", store_day(leading_date("requestdate")))
+    log.info("%d events have no usable date", events.where("day is null").count())
+    profiles = tg.user_profiles(
+        events.where("day is not null"),
+        dictionary=_dictionary(spark, data_dir),
+        stopwords=_stopwords(spark, data_dir),
+        cells=_cells(spark, data_dir),
+        by=["day"],
+    )
+    packed = pf.pack_profiles(profiles, "user_id", "day")
+    if store_path:
+        upsert_days(spark, packed, store_path)
+        return read_store(spark, store_path).select("user_id", "day", "tags")
+    return pf.merge_days(read_table(spark, data_dir, PROFILE_HISTORY), packed)
+
+
+def rolling_profiles(
+    spark: SparkSession, data_dir: str, day: str = DEFAULT_PROFILE_DAY, half_life: float = 7.0
 ) -> DataFrame:
+    """The day's profiles merged with the stored earlier days, whose weights halve every ``half_life`` days."""
+    today = profiles_for(spark, data_dir, tg.ALL_FAMILIES)
+    return pf.fading_profiles(today, read_table(spark, data_dir, PROFILE_HISTORY), day, half_life)
+
+
+def lookalike_users(spark: SparkSession, data_dir: str, seed: DataFrame | None = None) -> DataFrame:
+    """Every other user's resemblance to a ``seed`` audience (``user_id``); by default, the users who clicked."""
+    if seed is None:
+        seed = audience.clicking_users(_events(spark, data_dir))
+    return audience.lookalikes(profiles_for(spark, data_dir, tg.ALL_FAMILIES), seed)
+
+
+def engagement_profiles(spark: SparkSession, data_dir: str, rule: tg.TagRule | None = None) -> DataFrame:
+    """Profiles from a caller's rule that also gives weights.
+
+    ``rule`` sees the events with ``app``, their resolved app name.  The default
+    grades interest in an app from request to click.
+    """
+    named = with_app(_events(spark, data_dir), _dictionary(spark, data_dir))
+    return tg.user_profiles(named, families=(), extra=rule or app_engagement_rule)
+
+
+def app_engagement_rule(events: DataFrame) -> Column:
+    """The event's app tag, weighing 1 for a request, 2 for an impression and 3 for a click."""
+    graded = F.transform(app_tags(F.col("app")), lambda t: F.struct(t.alias("tag"), F.col("requestmode").alias("weight")))
+    return F.when(F.col("requestmode").isin(1, 2, 3), graded)
+
+
+def custom_tag_profiles(spark: SparkSession, data_dir: str, rule: tg.TagRule | None = None) -> DataFrame:
     """Profiles from a caller's own tag rule instead of the built-in families.
 
-    ``rule`` maps the event DataFrame to an ``array<string>`` column of tags
-    for each event.  The default rule tags the device model (``DV`` + model)
+    ``rule`` maps the event DataFrame to a column with an array of tags for each
+    event, or of structs of a tag and its weight.  The default rule tags the device model (``DV`` + model)
     when it is non-blank.
     """
     chosen = rule or device_model_rule
@@ -227,17 +285,64 @@ def unified_profiles_daily(
     data_dir: str,
     day: str = DEFAULT_PROFILE_DAY,
     store_path: str | None = None,
+    business_areas: bool = False,
 ) -> DataFrame:
-    """Tags summed per merged identity; optionally upserted into a store keyed by component."""
+    """Tags summed per merged identity; optionally upserted into a store keyed by component.
+
+    Business areas are left out unless ``business_areas`` asks for them.
+    """
     events = _events(spark, data_dir)
     labels = idn.identity_components(spark, events)
-    vertices = idn.identity_vertices(events, _dictionary(spark, data_dir), _stopwords(spark, data_dir))
+    cells = _cells(spark, data_dir) if business_areas else None
+    vertices = idn.identity_vertices(events, _dictionary(spark, data_dir), _stopwords(spark, data_dir), cells)
     unified = idn.unified_profiles(vertices, labels)
     if store_path:
         upsert_day(spark, pf.pack_profiles(unified, "component"), day, store_path, key="component")
     return unified
 
 
+def unified_profile_store(
+    spark: SparkSession, data_dir: str, day: str = DEFAULT_UPSERT_DAY, store_path: str | None = None
+) -> DataFrame:
+    """The profile store after writing each merged identity's packed profile for ``day``.
+
+    An identity's ``user_id`` is its component label.  Without ``store_path`` the
+    stored history is the store and nothing is written.
+    """
+    if store_path:
+        unified_profiles_daily(spark, data_dir, day, store_path)
+        return read_store(spark, store_path).select("user_id", "day", "tags")
+    packed = pf.pack_profiles(unified_profiles_daily(spark, data_dir), "component")
+    return pf.merge_day(read_table(spark, data_dir, PROFILE_HISTORY), packed, day, key="component")
+
+
+def person_profiles_from_text(
+    spark: SparkSession,
+    data_dir: str,
+    log_text: str | None = None,
+    dictionary_text: str | None = None,
+    stopword_text: str | None = None,
+    events_output: str | None = None,
+    rejected_output: str | None = None,
+) -> DataFrame:
+    """From a day's raw log lines to tags, business areas included, per merged identity.
+
+    The log, the app dictionary and the stop words are read from text files, or
+    from the stored tables of their lines.  The typed events are written as
+    Snappy Parquet to ``events_output`` and the lines with too few fields to
+    ``rejected_output``; without these, both go to the checkpoint folder.
+    """
+    events_path = events_output or work_folder(spark, "typed-events")
+    log_to_parquet(
+        spark, data_dir, output=events_path, rejected_output=rejected_output or work_folder(spark, "short-lines"), text_input=log_text
+    )
+    events = spark.read.parquet(events_path)
+    dictionary = app_dictionary(read_dictionary_text(spark, dictionary_text)) if dictionary_text else _dictionary(spark, data_dir)
+    stopwords = read_stopword_text(spark, stopword_text) if stopword_text else _stopwords(spark, data_dir)
+    vertices = idn.identity_vertices(events, dictionary, stopwords, _cells(spark, data_dir))
+    return idn.unified_profiles(vertices, idn.identity_components(spark, events))
+
+
 def graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Component label of every vertex of the person graph."""
     vertices = read_table(spark, data_dir, GRAPH_VERTICES)

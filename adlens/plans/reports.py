@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adlens.operators import events as ev
 from adlens.operators import reports as rp
+from adlens.operators import sessions
 from adlens.schema import AD_EVENTS, APP_DICTIONARY
 from adlens.sinks.files import write_region_counts_json, write_report_text
 from adlens.sinks.jdbc import append_to_table
@@ -33,6 +34,23 @@ def region_report(spark: SparkSession, data_dir: str, text_output: str | None =
     return report
 
 
+def region_report_text(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The region report as lines ``(province,city),m1,...,m9``.
+
+    With ``output`` the lines are written there as text files; the job fails if
+    the folder exists.
+    """
+    lines = rp.report_lines(rp.region_report(_events(spark, data_dir)), ["provincename", "cityname"], True)
+    if output:
+        write_report_text(lines, output)
+    return lines
+
+
+def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seconds from request to impression and from impression to click, per ad session."""
+    return sessions.session_funnel(_events(spark, data_dir))
+
+
 def app_report(spark: SparkSession, data_dir: str, text_output: str | None = None) -> DataFrame:
     """The nine measures per app name resolved through the dictionary.
 

@@ -1,4 +1,4 @@
-"""Session helpers: shared checkpoint folder, unique work folders, size checks."""
+"""Session helpers: shared checkpoint folder, unique work folders, stored tables."""
 
 from __future__ import annotations
 
@@ -6,10 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Lookups up to this many rows may be broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -51,17 +47,12 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     fs.delete(hpath, True)
 
 
-def fits_broadcast(lookup: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when the lookup has at most ``max_rows`` rows; counting stops after ``max_rows + 1``."""
-    return lookup.limit(max_rows + 1).count() <= max_rows
-
-
-def bounded_broadcast(lookup: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark a lookup for broadcast only after checking that it is small.
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` under the checkpoint root and read it back.
 
-    A larger lookup is returned unmarked, so the join falls back to a shuffle
-    join (and adaptive execution may still pick a broadcast at run time).
+    For results that several steps of a job use: they are computed once, survive
+    lost executors, and adaptive execution can split their large keys in joins.
     """
-    if fits_broadcast(lookup, max_rows):
-        return F.broadcast(lookup)
-    return lookup
+    path = work_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

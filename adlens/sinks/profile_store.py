@@ -6,8 +6,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.operators.profiles import merge_day
-from adlens.session import remove_own_folder, work_folder
+from adlens.operators.profiles import merge_day, merge_days
+from adlens.session import remove_own_folder, stored, work_folder
 
 STORE_SCHEMA = "user_id string, tags string, day string"
 
@@ -37,8 +37,24 @@ def upsert_day(spark: SparkSession, packed: DataFrame, day: str, path: str, key:
     if store is None:
         rows.withColumn("day", F.lit(day)).write.partitionBy("day").parquet(path)
         return
-    current_day = store.where(F.col("day") == F.lit(day))
-    merged = merge_day(current_day, rows, day)
+    _replace_days(spark, merge_day(store.where(F.col("day") == F.lit(day)), rows, day), path)
+
+
+def upsert_days(spark: SparkSession, packed: DataFrame, path: str) -> None:
+    """Like :func:`upsert_day` for ``packed`` profiles of several days, named in its ``day`` column.
+
+    All days are written together: one day's rows never depend on another's.
+    """
+    rows = stored(packed.select("user_id", "day", "tags"), "profile-days")
+    store = read_store(spark, path)
+    if store is None:
+        rows.write.partitionBy("day").parquet(path)
+        return
+    days = [r["day"] for r in rows.select("day").distinct().collect()]  # one row per calendar day
+    _replace_days(spark, merge_days(store.where(F.col("day").isin(days)), rows), path)
+
+
+def _replace_days(spark: SparkSession, merged: DataFrame, path: str) -> None:
     staging = work_folder(spark, "profile-day")
     merged.write.parquet(staging)
     (

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.functions.text import DICTIONARY_SEPARATOR, non_blank
@@ -12,6 +12,17 @@ _NAME_FIELD = 1
 _ID_FIELD = 4
 
 
+def read_dictionary_text(spark: SparkSession, path: str) -> DataFrame:
+    """Dictionary files as ``(line_no, line)``; ``line_no`` sorts lines by file name and position."""
+    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
+    return spark.read.text(path).select(place.alias("line_no"), F.col("value").alias("line"))
+
+
+def read_stopword_text(spark: SparkSession, path: str) -> DataFrame:
+    """Stop-word files as one ``word`` per line, untrimmed."""
+    return spark.read.text(path).withColumnRenamed("value", "word")
+
+
 def dictionary_lines(lines: DataFrame) -> DataFrame:
     """Usable dictionary lines as ``(line_no, appid, app_name)``.
 

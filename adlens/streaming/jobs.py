@@ -92,7 +92,7 @@ def user_profiles_stream(
         dictionary=app_dictionary(read_table(spark, data_dir, APP_DICTIONARY)),
         cells=read_table(spark, data_dir, GEO_CELLS),
     )
-    rows = tg.explode_tags(tagged, "user_id", read_table(spark, data_dir, STOPWORDS))
+    rows = tg.explode_tags(tagged, ["user_id"], read_table(spark, data_dir, STOPWORDS))
     run_running_totals(
         spark,
         rows,

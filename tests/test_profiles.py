@@ -35,23 +35,20 @@ def test_user_profiles_match_model(spark, sf001):
     assert _counter(jobs.user_profiles_daily(spark, sf001)) == bf.profiles(sf001)
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_profiles_with_unbroadcast_cell_cache(spark, data_root, folder):
-    # A broadcast limit of zero cells takes the path for caches too large to
-    # broadcast: events are counted per (user, cell) before the cell join.
-    from adlens.operators.tagging import ALL_FAMILIES, user_profiles
-    from adlens.sources.lookups import app_dictionary
+@pytest.fixture
+def no_broadcast(spark):
+    """Joins as they are planned for lookups too large to broadcast."""
+    before = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold",)}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    for k, v in before.items():
+        spark.conf.set(k, v)
+
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_profiles_with_large_lookups(spark, data_root, folder, no_broadcast):
     d = f"{data_root}/{folder}"
-    got = user_profiles(
-        spark.read.parquet(f"{d}/ad_events.parquet"),
-        ALL_FAMILIES,
-        dictionary=app_dictionary(spark.read.parquet(f"{d}/app_dictionary.parquet")),
-        stopwords=spark.read.parquet(f"{d}/stopwords.parquet"),
-        cells=spark.read.parquet(f"{d}/geo_cells.parquet"),
-        max_broadcast_cells=0,
-    )
-    assert _counter(got) == bf.profiles(d)
+    assert _counter(jobs.user_profiles_daily(spark, d)) == bf.profiles(d)
 
 
 def test_tag_hand_cases(spark):

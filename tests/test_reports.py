@@ -112,16 +112,20 @@ def test_database_append_needs_a_table(spark):
     raise AssertionError("an empty table name was accepted")
 
 
-def test_app_reports_with_unbroadcast_dictionary(spark, data_root):
-    # A broadcast limit of zero apps takes the path for dictionaries too large
-    # to broadcast: measures are summed per app id before the dictionary join.
-    from adlens.operators import reports as rp
-    from adlens.sources.lookups import app_dictionary
+def test_numbers_are_written_as_shortest_doubles(spark):
+    from adlens.functions.numbers import double_texts
 
-    odd = f"{data_root}/odd"
-    events = spark.read.parquet(f"{odd}/ad_events.parquet")
-    dictionary = app_dictionary(spark.read.parquet(f"{odd}/app_dictionary.parquet"))
-    same_bag(rows_of(rp.app_report(events, dictionary, max_broadcast_apps=0)),
-             duckdb_rows(odd, reference_sql("app_report")))
-    same_bag(rows_of(rp.region_app_report(events, dictionary, max_broadcast_apps=0)),
-             duckdb_rows(odd, reference_sql("region_app_report")))
+    cases = {
+        0.0: "0.0", 3.0: "3.0", 0.5: "0.5", 3.53414: "3.53414", 9999999.0: "9999999.0", 1e7: "1.0E7", 12345678.0: "1.2345678E7",
+        0.001: "0.001", 5e-4: "5.0E-4", -3.5: "-3.5", 2.0**-44: "5.684341886080802E-14", 0.1 + 0.2: "0.30000000000000004",
+    }
+    rows = spark.createDataFrame([(v,) for v in cases], "v double").select("v", double_texts("v")[0].alias("text")).collect()
+    assert {r.v: r.text for r in rows} == cases
+
+
+def test_amounts_are_nearest_doubles(spark):
+    from adlens.functions.numbers import money_to_units
+
+    sums = spark.createDataFrame([("3534.14",), ("0",), ("-0.000001",), ("72950.29",)], "s string")
+    got = [r[0] for r in sums.select(money_to_units(sums.s.cast("decimal(38,6)"))).collect()]
+    assert got == [3.53414, 0.0, -1e-9, 72.95029]
