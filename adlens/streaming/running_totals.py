@@ -10,6 +10,11 @@ row from the highest batch.
 
 A stop and restart resumes from the checkpoint: files already processed are
 not read again and none are skipped.
+
+Totals of many keys outgrow executor memory in the default state store.  Long
+streams should set ``spark.sql.streaming.stateStore.providerClass`` to
+``org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider``
+before their first run, which keeps state on disk.
 """
 
 from __future__ import annotations
@@ -63,6 +68,23 @@ def run_running_totals(
     return query
 
 
+# Batch number of compacted rows: older than every batch, so a replayed batch still wins.
+_COMPACTED = -1
+
+
+def compact_totals(spark: SparkSession, output: str, keys: list[str], compacted: str) -> None:
+    """Write each key's latest totals from ``output`` to the new folder ``compacted``.
+
+    The results folder grows with every batch.  Run this while the stream is
+    stopped, then restart it with its old checkpoint and ``compacted`` as its
+    output; the old folder is no longer needed.
+    """
+    changes = spark.read.parquet(output)
+    values = [c for c in changes.columns if c not in (*keys, "batch_id")]
+    latest = current_totals(spark, output, keys, values)
+    latest.withColumn("batch_id", F.lit(_COMPACTED).cast("long")).write.mode("errorifexists").partitionBy("batch_id").parquet(compacted)
+
+
 def current_totals(
     spark: SparkSession,
     output: str,
