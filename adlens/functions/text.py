@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 # White space for the blank test: Unicode space separators other than the
 # no-break spaces (U+00A0, U+2007, U+202F), plus tab, LF, VT, FF, CR and the
-# information separators U+001C..U+001F.  ``trim`` only strips ASCII spaces,
-# so the test is a regular expression over this class.
-WHITESPACE_CLASS = r"\t\n\x0B\f\r\x1C-\x1F \u1680\u2000-\u2006\u2008-\u200A\u205F\u3000"
-_HAS_NON_WHITESPACE = "[^" + WHITESPACE_CLASS + "]"
+# information separators U+001C..U+001F.
+WHITESPACE = (
+    "\t\n\x0b\f\r\x1c\x1d\x1e\x1f \u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2008\u2009\u200a\u205f\u3000"
+)
 
 # Field separators of the app dictionary: each single ASCII white-space
 # character (space, tab, LF, VT, FF, CR).
@@ -23,8 +24,7 @@ def col_(c: str | Column) -> Column:
 
 def non_blank(c: str | Column) -> Column:
     """True when the text holds a character other than white space; NULL is blank."""
-    c = col_(c)
-    return F.coalesce((c != F.lit("")) & c.rlike(_HAS_NON_WHITESPACE), F.lit(False))
+    return F.coalesce(F.ltrim(col_(c), F.lit(WHITESPACE)) != F.lit(""), F.lit(False))
 
 
 def is_blank(c: str | Column) -> Column:

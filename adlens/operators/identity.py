@@ -31,16 +31,12 @@ def events_with_ids(events: DataFrame) -> DataFrame:
 
 def identity_edges(events: DataFrame) -> DataFrame:
     """Distinct links from each event's first identifier to each of its identifiers."""
-    linked = events_with_ids(events.select(*_id_source_columns(events)))
+    linked = events_with_ids(events.select(*id_columns()))
     return linked.select(
         F.col("first_id").alias("src"), F.explode("ids").alias("dst")
     ).distinct()
 
 
-def _id_source_columns(events: DataFrame) -> list[str]:
-    return id_columns()
-
-
 def identity_components(spark: SparkSession, events: DataFrame) -> DataFrame:
     """``(id, component)`` for every identifier; component is the smallest linked identifier."""
     return connected_components(spark, identity_edges(events))
@@ -85,7 +81,7 @@ def component_sizes(events: DataFrame, labels: DataFrame) -> DataFrame:
     sees one row per identifier rather than one per event.
     """
     per_first = (
-        events_with_ids(events.select(*_id_source_columns(events)))
+        events_with_ids(events.select(*id_columns()))
         .groupBy("first_id")
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -132,7 +128,7 @@ def identifier_fanout(events: DataFrame) -> DataFrame:
     partitions, before the per-identifier count.
     """
     ids = (
-        events_with_ids(events.select(*_id_source_columns(events)))
+        events_with_ids(events.select(*id_columns()))
         .select(F.array_sort("ids").alias("ids"))
         .distinct()
     )
