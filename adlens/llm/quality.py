@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from adlens.llm.storage import hash_unit
+from adlens.llm.storage import hash_unit, stored
 
 _KINDS = [b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b" \t\r", b"\n", b".", b",;:'-", b"!?", b"|", b"\"()[]{}<>/\\=_+~`^", b"#$%&*@"]
 _KIND = np.full(256, len(_KINDS), np.int64)  # the last kind: bytes of characters beyond ASCII
@@ -118,11 +118,17 @@ def held_out(key: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
-def train_quality_model(documents: DataFrame, labels: DataFrame, max_training_rows: int = 40_000) -> QualityModel:
+def train_quality_model(
+    documents: DataFrame, labels: DataFrame, max_training_rows: int = 40_000, max_trusted_rows: int = 40_000
+) -> QualityModel:
     """Learn from ``documents`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``quality``).
 
-    About ``max_training_rows`` documents that aren't held out, chosen by hash,
-    are the unlabelled text; those of them labelled 1 are the trusted positives.
+    Documents that are held out take no part.  Of the others, those labelled 1
+    are the trusted positives: all of them up to ``max_trusted_rows``, and about
+    that many, chosen by hash, when there are more.  The unlabelled text is a
+    sample of its own, of about ``max_training_rows`` documents with or without
+    a label, so few labels among many documents all count.
+
     The share of 1 among the labels is the class prior.  A document with several
     labels counts with the largest.  Without both kinds of label the model can't
     tell texts apart and scores each with the prior (0.5 without any label).
@@ -132,24 +138,32 @@ def train_quality_model(documents: DataFrame, labels: DataFrame, max_training_ro
     prior = float(prior) if count else 0.5
     pool = documents.where(F.col("doc_id").isNotNull() & ~held_out())
     share = max_training_rows / max(pool.count(), 1)
-    if share < 1:
-        pool = pool.where(hash_unit(F.lit("train"), "doc_id") < share)
-        open_labels = open_labels.where(hash_unit(F.lit("train"), "doc_id") < share)
+    good = open_labels.groupBy("doc_id").agg(F.max("quality").alias("_label")).where("_label = 1").select("doc_id")
+    trusted = stored(pool.select("doc_id").join(good, "doc_id", "left_semi"), "trusted-documents")
+    trusted_share = max_trusted_rows / max(trusted.count(), 1)
+    if trusted_share < 1:
+        trusted = trusted.where(hash_unit(F.lit("trusted"), "doc_id") < trusted_share)
 
     @pandas_udf("binary")
     def packed(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: features(t).tobytes(), na_action=None)
 
-    label = open_labels.groupBy("doc_id").agg(F.max("quality").alias("_label"))
-    sample = pool.select("doc_id", packed("text").alias("_x")).join(label, "doc_id", "left").select("doc_id", "_x", "_label")
-    rows = sample.toPandas().sort_values("doc_id", kind="stable")  # at most about max_training_rows rows of WIDTH numbers
+    # The ids are at most about max_trusted_rows, so they go to the texts and not the texts to them.
+    marks = F.broadcast(trusted.distinct().withColumn("_trusted", F.lit(True)))
+    sample = (
+        pool.select("doc_id", "text").join(marks, "doc_id", "left")
+        .select("doc_id", "text", F.coalesce("_trusted", F.lit(False)).alias("_trusted"), (hash_unit(F.lit("train"), "doc_id") < share).alias("_drawn"))
+        .where("_trusted or _drawn")
+        .select("doc_id", packed("text").alias("_x"), "_trusted", "_drawn")
+    )
+    rows = sample.toPandas().sort_values("doc_id", kind="stable")  # WIDTH numbers for each row of the two samples
     x = np.frombuffer(b"".join(rows["_x"]), np.float32).reshape(-1, WIDTH)
-    trusted = x[(rows["_label"] == 1).to_numpy()]
-    if not len(trusted) or not 0 < prior < 1:
+    positive, unlabelled = (x[rows[c].to_numpy(bool)] for c in ("_trusted", "_drawn"))
+    if not len(positive) or not len(unlabelled) or not 0 < prior < 1:
         flat = math.log(max(prior, 1e-6) / max(1 - prior, 1e-6))
         zero = np.zeros((WIDTH, 1))
         return QualityModel(np.zeros(WIDTH), np.ones(WIDTH), [zero, np.zeros(1), np.zeros(1), np.array(flat)])
-    return fit(trusted, x, prior)
+    return fit(positive, unlabelled, prior)
 
 
 def score_documents(documents: DataFrame, model: QualityModel) -> DataFrame:

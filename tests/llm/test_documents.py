@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from adlens.llm import decontaminate, quality, shingle_join, substring_dedup, token_counts
 
@@ -174,6 +175,18 @@ def test_quality_of_held_out_documents(spark):
     assert len(held) > 150 and sum(p == q for p, q in held) / len(held) > 0.95
 
 
+def test_few_labels_among_many_documents_all_count(spark, monkeypatch):
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.concat(F.lit("Text number "), "id").alias("text"))
+    marks = docs.where("doc_id % 100 < 2").select("doc_id", (F.col("doc_id") % 2).cast("int").alias("quality"))
+    seen = []
+    monkeypatch.setattr(quality, "fit", lambda positive, unlabelled, prior: seen.append((len(positive), len(unlabelled))))
+    trusted = marks.where(~quality.held_out() & (F.col("quality") == 1)).count()
+    quality.train_quality_model(docs, marks, max_training_rows=200)
+    quality.train_quality_model(docs, marks, max_training_rows=200, max_trusted_rows=trusted // 2)
+    assert seen[0][0] == trusted > 10 and 140 < seen[0][1] < 260
+    assert 0 < seen[1][0] < trusted and seen[1][1] == seen[0][1]
+
+
 def test_empty_documents(spark):
     none = spark.createDataFrame([], SCHEMA)
     labels = spark.createDataFrame([], "doc_id long, quality int")
