@@ -23,6 +23,8 @@ from adlens.llm.storage import hash_unit, stored
 
 #: Expected tokens of a domain grow with this power of its present tokens when no targets are given.
 TEMPER = 0.7
+#: A domain trains the classifier with at least about so many labelled rows, or with all it has.
+LEAST_ROWS = 200
 
 
 def _words(text: str) -> Column:
@@ -73,14 +75,14 @@ def _fit_classifier(labelled: DataFrame, text: str, domain: str, domains: list[s
         return None
     number = F.array_position(F.array(*map(F.lit, domains)), F.col(domain)) - 1
     rows = stored(
-        labelled.where(F.col(domain).isin(domains)).select(_words(text).alias("_words"), number.cast("double").alias("_label")),
+        labelled.where(F.col(domain).isin(domains)).select(_words(text).alias("_words"), number.cast("double").alias("_label"), "_weight"),
         "domain-labels",
     )
     return Pipeline(stages=[
         HashingTF(inputCol="_words", outputCol="_counts", numFeatures=features),
         Normalizer(inputCol="_counts", outputCol="_unit"),
         LogisticRegression(
-            featuresCol="_unit", labelCol="_label", probabilityCol="_posterior", rawPredictionCol="_raw", predictionCol="_guess",
+            featuresCol="_unit", labelCol="_label", weightCol="_weight", probabilityCol="_posterior", rawPredictionCol="_raw", predictionCol="_guess",
             family="multinomial", regParam=1e-4, maxIter=30,
         ),
     ]).fit(rows)
@@ -104,9 +106,13 @@ def fit_mixture(
     ``weights`` gives each domain's share of the tokens; without it, shares
     follow the present tokens to the power ``TEMPER``, which lifts small
     domains.  The total is the smallest at which no domain has to shrink.
-    About ``max_training_rows`` labelled rows, chosen by the hash of ``key``, train the
-    classifier; the rates use every document.  ``min_rate`` is the lower bound
-    of a rate (0: documents may go; 1: none does).
+    The rates use every document.  ``min_rate`` is the lower bound of a rate
+    (0: documents may go; 1: none does).
+
+    All labelled rows train the classifier, up to ``max_training_rows``.  When
+    there are more, each domain gives its share of that number, chosen by hash,
+    but at least about ``LEAST_ROWS`` or all it has.  Rows weigh as much as the
+    labelled rows they stand for, so the domains keep their proportions.
 
     Rows with a null domain don't train.  A null or empty text has no tokens
     and the posterior that the classifier gives an empty text.  Without any
@@ -115,9 +121,14 @@ def fit_mixture(
     known = labelled.where(F.col(domain).isNotNull()).select(key, F.col(text), F.col(domain).cast("string").alias(domain))
     counts = known.groupBy(domain).count().collect()  # one row per domain
     domains = sorted(r[domain] for r in counts)
+    drawn: Column = F.lit(1.0)
     total_rows = sum(r["count"] for r in counts)
     if total_rows > max_training_rows:
-        known = known.where(hash_unit(F.lit("train"), F.col(key)) < max_training_rows / total_rows)
+        shares = {r[domain]: min(1.0, max(max_training_rows / total_rows, LEAST_ROWS / r["count"])) for r in counts}
+        drawn = F.element_at(F.create_map(*[F.lit(x) for pair in shares.items() for x in pair]), F.col(domain))
+    # The text takes part in the hash, so that rows without a key don't all share one fate.
+    known = known.withColumn("_drawn", drawn).where(hash_unit(F.lit("train"), key, text) < F.col("_drawn"))
+    known = known.withColumn("_weight", 1 / F.col("_drawn"))
     mixer = DomainMixer(domains, _fit_classifier(known, text, domain, domains, features), text, min_rate)
     k = len(domains)
     if not k:

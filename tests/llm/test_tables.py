@@ -129,3 +129,16 @@ def test_mixture_meets_its_targets(spark):
     unlabelled = mixing.fit_mixture(docs, docs.limit(0))
     assert mixing.document_rates(unlabelled, docs).where("copies <> 1").count() == 0
     assert mixing.document_rates(mixing.fit_mixture(docs.limit(0), docs), docs.limit(0)).count() == 0
+
+
+def test_rare_domain_trains_the_classifier(spark):
+    def docs(domain: str, start: int, n: int):
+        text = F.concat_ws(" ", *[F.concat(F.lit(domain), (F.col("id") * k % 7).cast("string")) for k in range(1, 9)])
+        return spark.range(start, start + n).select(F.col("id").alias("doc_id"), text.alias("text"), F.lit(domain).alias("domain"))
+
+    labelled = docs("a", 0, 6000).unionByName(docs("b", 6000, 3000)).unionByName(docs("z", 9000, 9))
+    mixer = mixing.fit_mixture(labelled, labelled, max_training_rows=300)
+    got = mixing.document_rates(mixer, labelled).join(labelled.select("doc_id", F.col("domain").alias("given")), "doc_id")
+    assert got.where("domain <> given").count() == 0
+    share = mixer.posteriors(labelled).agg(*[F.avg(F.col("_p")[i]) for i in range(3)]).first()
+    assert list(share) == pytest.approx([6000 / 9009, 3000 / 9009, 9 / 9009], rel=0.15)
