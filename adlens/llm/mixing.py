@@ -2,16 +2,19 @@
 
 A classifier trained on the labelled documents gives every document a posterior
 over the domains.  Each document then gets a rate (how many times it is read in
-one epoch) so that the expected tokens of every domain meet a target.  The
-rates solve a least-squares problem by projected gradient steps; a step needs
-one distributed sum per domain, and only those sums reach the driver.
+one epoch) so that the expected tokens of every domain meet a target.  Of all
+such rates, those nearest to 1 are ``1 + lift . p``, cut off at the lower bound,
+with one number per domain in ``lift``.  Newton steps find it; a step needs
+distributed sums for each pair of domains, and only those reach the driver.
 """
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, Normalizer
@@ -39,7 +42,7 @@ class DomainMixer:
     model: PipelineModel | None
     text: str
     min_rate: float
-    steps: list[list[float]] = field(default_factory=list)
+    lift: list[float] = field(default_factory=list)
     expected: dict[str, float] = field(default_factory=dict)
     targets: dict[str, float] = field(default_factory=dict)
 
@@ -52,12 +55,10 @@ class DomainMixer:
         return scored.drop("_words", "_counts", "_unit", "_raw", "_posterior", "_label")
 
     def rate(self, p: Column) -> Column:
-        """The rate of a document with posterior ``p``: all projected steps in turn, from 1."""
-        rate: Column = F.lit(1.0)
-        for step in self.steps:
-            move = sum((p[i] * F.lit(g) for i, g in enumerate(step)), F.lit(0.0))
-            rate = F.greatest(F.lit(self.min_rate), rate - move)
-        return rate
+        """The rate of a document with posterior ``p``; 1 before the rates are fitted."""
+        if not self.lift:
+            return F.lit(1.0)
+        return F.greatest(F.lit(self.min_rate), sum((p[i] * F.lit(g) for i, g in enumerate(self.lift)), F.lit(1.0)))
 
     def copies(self, rate: Column, key: Column) -> Column:
         """A whole number of copies whose mean is the rate; the key decides the rounding."""
@@ -88,6 +89,53 @@ def _fit_classifier(labelled: DataFrame, text: str, domain: str, domains: list[s
     ]).fit(rows)
 
 
+def _fit_lift(narrow: DataFrame, have: np.ndarray, target: np.ndarray, least: float, max_steps: int, tolerance: float) -> tuple[np.ndarray, np.ndarray]:
+    """The ``lift`` that brings the expected tokens to ``target``, and those tokens.
+
+    ``narrow`` has a document's tokens ``t`` and posterior ``p0``, ``p1``, ...  The
+    lift is the minimum of a convex function, whose slope is the gap to the
+    targets.  A term of ``tolerance`` times the present tokens keeps it finite
+    where the lower bound puts a target out of reach.
+    """
+    k = len(have)
+    pairs = [(i, j) for i in range(k) for j in range(i, k)]
+
+    def at(lift: np.ndarray) -> tuple[float, np.ndarray, np.ndarray, np.ndarray]:
+        """Value, slope, curvature and expected tokens."""
+        move = sum((F.col(f"p{i}") * F.lit(float(g)) for i, g in enumerate(lift)), F.lit(0.0))
+        rated = narrow.withColumn("m", move).withColumn("free", F.col("m") + 1 > least).withColumn("r", F.greatest(F.lit(float(least)), F.col("m") + 1))
+        value = F.when(F.col("free"), F.col("m") + F.col("m") * F.col("m") / 2).otherwise(F.col("m") * least - (1 - least) ** 2 / 2)
+        sums = rated.agg(
+            F.sum(F.col("t") * value),
+            *[F.sum(F.col("t") * F.col("r") * F.col(f"p{i}")) for i in range(k)],
+            *[F.sum(F.when(F.col("free"), F.col("t") * F.col(f"p{i}") * F.col(f"p{j}")).otherwise(0.0)) for i, j in pairs],
+        ).first()
+        expected, curvature = np.array(sums[1 : k + 1]), np.diag(tolerance * have)
+        for (i, j), c in zip(pairs, sums[k + 1 :], strict=True):
+            curvature[i, j] += c
+            curvature[j, i] = curvature[i, j]
+        damping = tolerance * have * lift
+        return sums[0] - lift @ target + damping @ lift / 2, expected - target + damping, curvature, expected
+
+    lift = np.zeros(k)
+    value, slope, curvature, expected = at(lift)
+    for _ in range(max_steps):
+        if (np.abs(slope) <= tolerance / 10 * np.maximum(target, have)).all():
+            return lift, expected
+        step, part = np.linalg.solve(curvature, -slope), 1.0
+        while True:
+            new = at(lift + part * step)
+            # A slope that still falls along the step shows progress even where rounding hides it in the value.
+            if new[0] <= value + 1e-4 * part * (slope @ step) or new[1] @ step <= 0 or part < 1e-6:
+                break
+            part /= 2
+        lift = lift + part * step
+        value, slope, curvature, expected = new
+    if (np.abs(slope) <= tolerance / 10 * np.maximum(target, have)).all():
+        return lift, expected
+    raise RuntimeError(f"the reading rates did not settle within {max_steps} steps")
+
+
 def fit_mixture(
     documents: DataFrame,
     labelled: DataFrame,
@@ -107,7 +155,9 @@ def fit_mixture(
     follow the present tokens to the power ``TEMPER``, which lifts small
     domains.  The total is the smallest at which no domain has to shrink.
     The rates use every document.  ``min_rate`` is the lower bound of a rate
-    (0: documents may go; 1: none does).
+    (0: documents may go; 1: none does).  Where it keeps a domain more than 1 %
+    off its target, the nearest rates are used and a warning names the domain.
+    Rates that don't settle within ``max_steps`` steps are an error.
 
     All labelled rows train the classifier, up to ``max_training_rows``.  When
     there are more, each domain gives its share of that number, chosen by hash,
@@ -149,22 +199,13 @@ def fit_mixture(
     target = [scale * s for s in share]
     mixer.targets = dict(zip(domains, target, strict=True))
 
-    # Least squares over the relative gaps (E_i - T_i)^2 / size_i, in the metric of each
-    # document's tokens.  The norm of the largest row bounds the curvature, so every step is safe.
-    size = [max(t, h) for t, h in zip(target, have, strict=True)]
-    cross = narrow.agg(*[F.sum(F.col("t") * F.col(f"p{i}") * F.col(f"p{j}")) for i in range(k) for j in range(k)]).first()
-    curve = max(sum(cross[i * k + j] / (size[i] * size[j]) ** 0.5 for j in range(k)) for i in range(k))
-    expected, before = have, [2.0] * k
-    for _ in range(max_steps):
-        gaps = [(e - t) / s for e, t, s in zip(expected, target, size, strict=True)]
-        # With a lower bound on the rates some gap may stay; then the steps end once they stop helping.
-        if max(map(abs, gaps)) < tolerance or max(abs(g - b) for g, b in zip(gaps, before, strict=True)) < tolerance / 5:
-            break
-        before = gaps
-        mixer.steps.append([g / curve for g in gaps])
-        rated = narrow.withColumn("r", mixer.rate(p) * F.col("t"))
-        expected = list(rated.agg(*[F.sum(F.col("r") * F.col(f"p{i}")) for i in range(k)]).first())
-    mixer.expected = dict(zip(domains, expected, strict=True))
+    lift, expected = _fit_lift(narrow, np.array(have), np.array(target), min_rate, max_steps, tolerance)
+    mixer.lift = lift.tolist()
+    mixer.expected = dict(zip(domains, expected.tolist(), strict=True))
+    missed = [d for d, e, t, h in zip(domains, expected, target, have, strict=True) if abs(e - t) > 0.01 * max(t, h)]
+    if missed:
+        told = ", ".join(f"{d}: {mixer.expected[d]:.0f} instead of {mixer.targets[d]:.0f}" for d in missed)
+        warnings.warn(f"expected tokens miss their targets ({told})", stacklevel=2)
     return mixer
 
 

@@ -142,3 +142,29 @@ def test_rare_domain_trains_the_classifier(spark):
     assert got.where("domain <> given").count() == 0
     share = mixer.posteriors(labelled).agg(*[F.avg(F.col("_p")[i]) for i in range(3)]).first()
     assert list(share) == pytest.approx([6000 / 9009, 3000 / 9009, 9 / 9009], rel=0.15)
+
+
+@pytest.mark.parametrize(("sizes", "weights", "least"), [
+    ((9000, 900, 90, 10), (0.25, 0.25, 0.25, 0.25), 0.0),
+    ((600, 150, 150, 100), (0.1, 0.1, 0.1, 0.7), 0.0),
+    ((600, 150, 150, 100), (0.1, 0.1, 0.1, 0.7), 1.0),
+])
+def test_unequal_domains_meet_their_weights(spark, monkeypatch, sizes, weights, least):
+    def known(self, documents):
+        return documents.select("*", F.lit(10).alias("_tokens"), F.array(*[(F.col("text") == d).cast("double") for d in self.domains]).alias("_p"))
+
+    monkeypatch.setattr(mixing, "_fit_classifier", lambda *_: None)
+    monkeypatch.setattr(mixing.DomainMixer, "posteriors", known)
+    ends = [sum(sizes[: i + 1]) for i in range(4)]
+    domain = F.when(F.col("id") < ends[0], "a").when(F.col("id") < ends[1], "b").when(F.col("id") < ends[2], "c").otherwise("d")
+    docs = spark.range(sum(sizes)).select(F.col("id").alias("doc_id"), domain.alias("text"), domain.alias("domain"))
+    mixer = mixing.fit_mixture(docs, docs, weights=dict(zip("abcd", weights, strict=True)), min_rate=least)
+    total = sum(mixer.expected.values())
+    assert [mixer.expected[d] / total for d in "abcd"] == pytest.approx(weights, rel=0.01)
+
+
+def test_target_out_of_reach_is_reported(spark):
+    rows = [(i, "same words everywhere", "ab"[i % 2]) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, domain string")
+    with pytest.warns(UserWarning, match="miss their targets"):
+        mixing.fit_mixture(docs, docs, weights={"a": 0.9, "b": 0.1})
