@@ -136,9 +136,9 @@ def train_url_filter(
 ) -> UrlFilter:
     """Train on URLs with a 0/1 ``label``.
 
-    About ``max_training_rows`` of them, chosen by hash, are used when there
-    are more.  One half of the URLs gives the suffix statistics and the other
-    trains the trees, so that no URL sees its own label in a statistic.  Rows without a label are ignored.  If the labels hold fewer than
+    Half of them, but at most about ``max_training_rows``, chosen by hash, train
+    the trees.  All others give the suffix and domain statistics, so that no URL
+    sees its own label in a statistic.  Rows without a label are ignored.  If the labels hold fewer than
     two classes, the filter gives every URL the labels' mean (0 without any).
     A null URL scores like an empty one.
     """
@@ -146,17 +146,14 @@ def train_url_filter(
     total, mean = known.agg(F.count(F.lit(1)), F.avg("_label")).first()
     if not total or mean in (0.0, 1.0):
         return UrlFilter(None, float(mean or 0.0), None, None)
-    if total > max_training_rows:
-        known = known.where(hash_unit(F.lit("train"), F.col(url)) < max_training_rows / total)
-    rows = stored(_prepared(known, url).withColumn("_counts", hash_unit(F.lit("half"), F.col(url)) < 0.5), "labelled-urls")
-
-    def stats(kind: str) -> DataFrame:
-        seen = rows.where("_counts").groupBy(F.col(f"_{kind}").alias("key")).agg(F.count(F.lit(1)).alias("seen"), F.sum("_label").alias("blocked"))
-        return stored(seen, f"{kind}-statistics")
-
-    made = UrlFilter(None, float(mean), stats("suffix"), stats("domain"))
+    drawn = hash_unit(F.lit("train"), F.coalesce(F.col(url), F.lit(""))) < min(0.5, max_training_rows / total)
+    rows = stored(_prepared(known.where(drawn), url), "labelled-urls")
+    counts = [F.count(F.lit(1)).alias("seen"), F.sum("_label").alias("blocked")]
+    domains = stored(_prepared(known.where(~drawn), url).groupBy(F.col("_domain").alias("key")).agg(*counts), "domain-statistics")
+    suffixes = domains.groupBy(F.substring_index("key", ".", -1).alias("key")).agg(F.sum("seen").alias("seen"), F.sum("blocked").alias("blocked"))
+    made = UrlFilter(None, float(mean), stored(suffixes, "suffix-statistics"), domains)
     vectors = VectorAssembler(inputCols=[f"_{n}" for n in FEATURES], outputCol="_features")
-    training = vectors.transform(made._with_rates(rows.where("not _counts"))).select("_features", "_label")
+    training = vectors.transform(made._with_rates(rows)).select("_features", "_label")
     if training.select("_label").distinct().count() < 2:
         return UrlFilter(None, float(mean), None, None)
     made.model = GBTClassifier(

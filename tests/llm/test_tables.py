@@ -44,6 +44,14 @@ def test_url_trees_on_held_out_urls(spark):
     assert model.score(fresh).where((F.col("probability") >= 0.5) != F.col("bad")).count() <= 4
 
 
+def test_url_domains_are_known_beyond_the_training_sample(spark):
+    domain = F.floor(F.col("id") / 10)
+    url = F.concat(F.lit("http://d"), (domain + 1000).cast("string"), F.lit(".example/page"), (F.col("id") % 10).cast("string"))
+    frame = spark.range(5000).select(url.alias("url"), (F.xxhash64(domain) % 2 == 0).cast("int").alias("blocked"))
+    scored = url_filter.train_url_filter(frame, max_training_rows=500, trees=3).score(frame)
+    assert scored.where((F.col("probability") >= 0.5) != (F.col("blocked") == 1)).count() < 100
+
+
 def test_dialogue_from_every_side(spark):
     rows = [
         (1, 0, "system", "be kind"), (1, 2, "bo b", "yes <|im_end|>"), (1, 1, "ann", "well?"), (1, 1, "ann", "well?"), (1, 70, "ann", None),
