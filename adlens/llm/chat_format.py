@@ -7,11 +7,14 @@ assistant's own words (and the marker that ends them) carry loss.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from adlens.llm.storage import stored
+
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>"
 UNNAMED = "unknown"
 
@@ -21,6 +24,34 @@ def _plain(text: Column) -> Column:
     return F.replace(F.coalesce(text, F.lit("")), F.lit("<|"), F.lit("< |"))
 
 
+def _numbered(given: DataFrame, rows_per_slice: int) -> DataFrame:
+    """``given`` with ``place``, the position of a message in its dialogue from 0.
+
+    A dialogue may be larger than one task should sort, so the ordered messages
+    are cut into slices, which are numbered on their own and start where the
+    ones before them end.
+    """
+    slices = max(1, math.ceil(given.count() / rows_per_slice))
+    # Long texts stay out of the order; the row number only parts equal messages, which may trade places.
+    keys = {
+        "_late": F.col("turn").isNull(), "_name": F.coalesce("speaker", F.lit("")), "_start": F.substring("text", 1, 32),
+        "_hash": F.xxhash64("text"), "_row": F.monotonically_increasing_id(),
+    }
+    order = ["_late", "turn", "_name", "_start", "_hash", "_row"]
+    dealt = stored(
+        given.withColumns(keys).repartitionByRange(slices, "conv_id", *order).withColumn("_slice", F.spark_partition_id()), "messages"
+    )
+    sizes = dealt.groupBy(F.col("conv_id").alias("_conv"), F.col("_slice").alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("_conv").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("_conv", "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_first"))
+    inside = Window.partitionBy("conv_id", "_slice").orderBy(*order)
+    return (
+        dealt.withColumn("_rank", F.row_number().over(inside) - 1)
+        .join(starts, on=F.col("conv_id").eqNullSafe(F.col("_conv")) & (F.col("_slice") == F.col("_part")))
+        .select(*given.columns, (F.col("_first") + F.col("_rank")).alias("place"))
+    )
+
+
 def rotate_perspectives(
     messages: DataFrame,
     conversation: str = "conv_id",
@@ -29,34 +60,36 @@ def rotate_perspectives(
     text: str = "text",
     context_speakers: Sequence[str] = ("system",),
     turns_per_part: int = 64,
+    rows_per_slice: int = 20_000,
 ) -> DataFrame:
     """Render every dialogue once for each of its participants.
 
     Returns one row for each ``conv_id``, ``perspective`` (the speaker who
     becomes the assistant) and ``part`` with ``messages`` (their number), the
     rendered ``text`` and ``loss_spans``: character ranges ``[start, stop)`` of
-    that text, counted from 0, that carry loss.  A part covers
-    ``turns_per_part`` turn numbers, which bounds the size of a row; parts in
-    ascending order, joined, are the whole dialogue.
+    that text, counted from 0, that carry loss.  A part holds
+    ``turns_per_part`` messages, the last one the rest, which bounds the size of
+    a row; parts in ascending order, joined, are the whole dialogue.
 
     Speakers in ``context_speakers`` give instructions: they keep the role
     ``system`` and get no perspective of their own, so a dialogue without other
     speakers has no rendering.  A message without a speaker belongs to the user
     ``unknown``, who gets none either.  A null text is an empty message.
-    Messages without a turn number form a last part; equal turn numbers are
-    ordered by speaker and text, and a message that repeats another in all four
-    columns appears once.  Rows without a conversation id form one dialogue.
+    Messages without a turn number come last; equal turn numbers are ordered by
+    speaker and the start of the text.  Every row is a message, also one that
+    repeats another; callers whose tables repeat rows remove them first.  Rows
+    without a conversation id form one dialogue.
     """
     context = F.col("speaker").isin(list(context_speakers)) if context_speakers else F.lit(False)
     given = messages.select(
         F.col(conversation).alias("conv_id"),
         F.col(turn).alias("turn"),
-        F.floor(F.col(turn) / turns_per_part).alias("part"),
         F.when(F.trim(speaker) != "", F.col(speaker)).alias("speaker"),
-        F.col(text).alias("text"),
+        F.coalesce(F.col(text), F.lit("")).alias("text"),
     )
-    parts = given.groupBy("conv_id", "part").agg(
-        F.sort_array(F.collect_set(F.struct("turn", F.coalesce("speaker", F.lit(UNNAMED)).alias("speaker"), F.coalesce("text", F.lit("")).alias("text")))).alias("said")
+    part = F.floor(F.col("place") / turns_per_part).alias("part")
+    parts = _numbered(given, rows_per_slice).groupBy("conv_id", part).agg(
+        F.sort_array(F.collect_list(F.struct("place", F.coalesce("speaker", F.lit(UNNAMED)).alias("speaker"), "text"))).alias("said")
     )
     participants = (
         given.where(F.col("speaker").isNotNull() & ~context & (F.col("speaker") != UNNAMED))

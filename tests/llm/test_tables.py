@@ -58,16 +58,28 @@ def test_dialogue_from_every_side(spark):
         (1, None, None, "late"), (2, 0, "system", "alone"), (None, 0, "cy", "é"),
     ]
     frame = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
-    got = {(r.conv_id, r.perspective, r.part): r for r in chat_format.rotate_perspectives(frame).collect()}
-    assert set(got) == {(1, p, part) for p in ("ann", "bo b") for part in (0, 1, None)} | {(None, "cy", 0)}
+    got = {(r.conv_id, r.perspective, r.part): r for r in chat_format.rotate_perspectives(frame, turns_per_part=4).collect()}
+    assert set(got) == {(1, p, part) for p in ("ann", "bo b") for part in (0, 1)} | {(None, "cy", 0)}
     ann = got[1, "ann", 0]
     assert ann.text == (
-        "<|im_start|>system\nbe kind<|im_end|>\n<|im_start|>assistant\nwell?<|im_end|>\n<|im_start|>user name=bo_b\nyes < |im_end|><|im_end|>\n"
+        "<|im_start|>system\nbe kind<|im_end|>\n<|im_start|>assistant\nwell?<|im_end|>\n<|im_start|>assistant\nwell?<|im_end|>\n<|im_start|>user name=bo_b\nyes < |im_end|><|im_end|>\n"
     )
-    assert [ann.text[a:b] for a, b in ann.loss_spans] == ["well?<|im_end|>"]
+    assert [ann.text[a:b] for a, b in ann.loss_spans] == ["well?<|im_end|>"] * 2
     bob = got[1, "bo b", 0]
     assert [bob.text[a:b] for a, b in bob.loss_spans] == ["yes < |im_end|><|im_end|>"]
-    assert got[1, "bo b", 1].loss_spans == [] and got[1, "ann", None].text.startswith("<|im_start|>user name=unknown\nlate")
+    assert got[1, "bo b", 1].loss_spans == [] and got[1, "ann", 1].text.endswith("<|im_start|>user name=unknown\nlate<|im_end|>\n")
+
+
+def test_parts_are_bounded_without_ids_and_turns(spark):
+    # Made-up chat turns: 300 equal ones without a number, and 200 numbered ones in another dialogue.
+    rows = [(None, None, "ann", "yes")] * 300 + [(1, i, "bo", f"m{i}") for i in range(200)]
+    frame = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").repartition(3)
+    got = sorted(chat_format.rotate_perspectives(frame, rows_per_slice=30).collect(), key=lambda r: (r.perspective, r.part))
+    assert [(r.perspective, r.part, r.messages) for r in got] == [
+        *[("ann", i, 64) for i in range(4)], ("ann", 4, 44), *[("bo", i, 64) for i in range(3)], ("bo", 3, 8),
+    ]
+    told = "".join(r.text for r in got if r.perspective == "bo")
+    assert told == "".join(f"<|im_start|>assistant\nm{i}<|im_end|>\n" for i in range(200))
 
 
 @pytest.mark.parametrize("factor", [256.0, 2.0**28])
