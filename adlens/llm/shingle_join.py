@@ -245,7 +245,7 @@ def join_similar(documents: DataFrame, words: int = 5, percent: int = 80, block:
     texts = documents.select("doc_id", "text").join(members.select("doc_id"), "doc_id", "left_semi")
     shingles = stored(texts.mapInPandas(full_sets, "doc_id long, shingles binary"), "candidate-sets")
     found = stored(
-        _tiles(members, percent, block).join(shingles, "doc_id").groupBy("a", "b", F.when(F.col("side") < 2, F.col("group")).alias("g"))
+        _tiles(members, percent, block).join(shingles, "doc_id").groupBy("a", "b", F.when(F.col("b") != -1, F.col("group")).alias("g"))
         .applyInPandas(_similar(percent), "doc_id long, root long, links long"),
         "links",
     )

@@ -73,6 +73,24 @@ def test_similar_documents_match_all_pairs(corpus, length, percent, block):
     assert got == {k: (len(sets[k]), label[k], links[k]) for k in sets}
 
 
+def test_large_groups_never_share_a_task(spark, monkeypatch):
+    similar = shingle_join._similar
+
+    def alone(percent):
+        linked = similar(percent)
+
+        def checked(tile):
+            assert (tile["b"] == -1).all() or tile["group"].nunique() == 1
+            return linked(tile)
+
+        return checked
+
+    monkeypatch.setattr(shingle_join, "_similar", alone)
+    rows = [(20 * g + i, " ".join(f"g{g}w{j}" for j in range(60)) + f" end{i}") for g in range(6) for i in range(20)]
+    got = shingle_join.join_similar(spark.createDataFrame(rows, "doc_id long, text string"), block=15).collect()
+    assert all(r.component_id == r.doc_id // 20 * 20 and r.links == 19 for r in got)
+
+
 def test_one_document_of_each_group_stays(corpus):
     rows, docs = corpus
     kept = shingle_join.one_of_each(docs)
