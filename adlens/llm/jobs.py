@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.llm import (
-    chat_format, decontaminate, mixing, quality, sharding, shingle_join, substring_dedup, token_counts, topk, url_filter,
+    chat_format, decontaminate, mixing, quality, sharding, shingle_join, substring_dedup, suffix_dedup, token_counts,
+    topk, url_filter,
 )
 from adlens.sources.tables import read_table
 
@@ -57,6 +58,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return substring_dedup.remove_repeats(read_table(spark, data_dir, "documents"), window=35).drop("kept")
 
 
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without strings of 200 bytes or more that repeat."""
+    return suffix_dedup.remove_repeated_bytes(read_table(spark, data_dir, "documents"), length=200).drop("kept")
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that contain most of a benchmark item, with the matching passages."""
     return decontaminate.leak_report(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
