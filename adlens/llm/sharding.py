@@ -35,14 +35,15 @@ def even_tree(shards: int, per_rack: int = 2, racks_per_region: int = 2) -> list
     ]
 
 
-def with_new_region(tree: Sequence[Shard], weight: float = 1.0) -> list[Shard]:
-    """The tree plus one shard in a region of its own.
+def grown_tree(shards: int, founded: int = 8) -> list[Shard]:
+    """The tree of a store with ``shards`` shards that began with ``founded``.
 
-    No existing region changes its weight, so rows move into the new shard and
-    nowhere else.
+    The first ones fill racks and regions evenly.  Each later one is a region of
+    its own, so no other region changes its weight and rows move into the new
+    shard and nowhere else.
     """
-    number = max((s.number for s in tree), default=-1) + 1
-    return [*tree, Shard(f"region-of-{number}", f"rack-of-{number}", number, weight)]
+    tree = even_tree(min(shards, founded))
+    return tree + [Shard(f"region-of-{n}", f"rack-of-{n}", n) for n in range(len(tree), shards)]
 
 
 def _winner(key: Column, children: dict[str, tuple[float, Column]]) -> Column:
@@ -111,23 +112,26 @@ def number_slots(rows: DataFrame, key: str, shard: str = "shard", slot: str = "s
     )
 
 
-def place_documents(documents: DataFrame, shards: int) -> DataFrame:
+def place_documents(documents: DataFrame, shards: int, founded: int = 8) -> DataFrame:
     """A placement list for ``documents`` (``doc_id``, ``text``) on equal shards.
 
     Returns ``doc_id``, ``size`` (UTF-8 bytes of the text plus 1), ``text_crc32``
     (a null text counts as empty), ``law`` (``key``: only doc_id and the number
     of shards decide), ``shard``, ``slot`` within the shard and ``grown_shard``,
-    the shard after one more is added.
+    the shard after one more is added: the same one that ``shards + 1`` gives.
+
+    ``founded`` is the number of shards the store began with, if that is not more
+    than ``shards``; a smaller store counts as just founded.
     """
-    tree = even_tree(shards)
+    founded = min(founded, shards)
     text = F.coalesce("text", F.lit(""))
     placed = documents.select(
         "doc_id",
         (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
         F.lit("key").alias("law"),
-        shard_of(F.col("doc_id"), tree).cast("int").alias("shard"),
-        shard_of(F.col("doc_id"), with_new_region(tree)).cast("int").alias("grown_shard"),
+        shard_of(F.col("doc_id"), grown_tree(shards, founded)).cast("int").alias("shard"),
+        shard_of(F.col("doc_id"), grown_tree(shards + 1, founded)).cast("int").alias("grown_shard"),
     )
     return number_slots(placed, "doc_id").select(
         "doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard"
