@@ -15,6 +15,7 @@ from adlens.llm import (
     chat_format, decontaminate, mixing, quality, sharding, shingle_join, substring_dedup, suffix_dedup, token_counts,
     topk, url_filter,
 )
+from adlens.session import stored
 from adlens.sources.tables import read_table
 
 #: Hosts and paths with a settled verdict.
@@ -97,5 +98,7 @@ def labelled_languages(documents: DataFrame, labels: DataFrame) -> DataFrame:
 def domain_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often to read each document so that languages meet their share of the tokens."""
     documents = read_table(spark, data_dir, "documents")
-    mixer = mixing.fit_mixture(documents, labelled_languages(documents, read_table(spark, data_dir, "labels")))
-    return mixing.document_rates(mixer, documents)
+    mixer = mixing.train_domains(labelled_languages(documents, read_table(spark, data_dir, "labels")))
+    scored = stored(mixer.posteriors(documents.select("doc_id", "text")).drop("text"), "posteriors")
+    mixing.fit_rates(mixer, scored)
+    return mixing.document_rates(mixer, scored)

@@ -2,16 +2,19 @@
 
 A classifier trained on the labelled documents gives every document a posterior
 over the domains.  Each document then gets a rate (how many times it is read in
-one epoch) so that the expected tokens of every domain meet a target.  Of all
-such rates, those nearest to 1 are ``1 + lift . p``, cut off at the lower bound,
-with one number per domain in ``lift``.  Newton steps find it; a step needs
-distributed sums for each pair of domains, and only those reach the driver.
+one epoch) so that the expected tokens of every domain meet a target.
+
+The rates are fitted by projected gradients: a step moves every document's rate
+along the slope of the squared gaps between expected and target tokens, then
+back to the lower bound if it fell below.  The slope needs one distributed sum
+per domain.  All steps together are a few numbers per domain, so a rate can be
+computed from them anywhere.
 """
 
 from __future__ import annotations
 
 import warnings
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -42,7 +45,7 @@ class DomainMixer:
     model: PipelineModel | None
     text: str
     min_rate: float
-    lift: list[float] = field(default_factory=list)
+    steps: list[list[float]] = field(default_factory=list)
     expected: dict[str, float] = field(default_factory=dict)
     targets: dict[str, float] = field(default_factory=dict)
 
@@ -56,19 +59,34 @@ class DomainMixer:
 
     def rate(self, p: Column) -> Column:
         """The rate of a document with posterior ``p``; 1 before the rates are fitted."""
-        if not self.lift:
-            return F.lit(1.0)
-        return F.greatest(F.lit(self.min_rate), sum((p[i] * F.lit(g) for i, g in enumerate(self.lift)), F.lit(1.0)))
+        return _stepped(F.lit(1.0), p, self.steps, self.min_rate)
 
     def copies(self, rate: Column, key: Column) -> Column:
         """A whole number of copies whose mean is the rate; the key decides the rounding."""
         return F.floor(rate + hash_unit(F.lit("copies"), key)).cast("int")
 
     def apply(self, documents: DataFrame, key: str = "doc_id") -> DataFrame:
-        """The mixed corpus: every document as often as its copies say, with unchanged columns."""
-        mixed = self.posteriors(documents).withColumn("_copies", self.copies(self.rate(F.col("_p")), F.col(key)))
+        """The mixed corpus: every document as often as its copies say, with unchanged columns.
+
+        ``documents`` may have their posteriors already, in ``_tokens`` and ``_p``.
+        """
+        scored = documents if "_p" in documents.columns else self.posteriors(documents)
+        columns = [c for c in documents.columns if c not in ("_p", "_tokens")]
+        mixed = scored.withColumn("_copies", self.copies(self.rate(F.col("_p")), F.col(key)))
         repeated = mixed.where("_copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-        return repeated.select(*documents.columns)
+        return repeated.select(*columns)
+
+
+def _stepped(rate: Column, p: Column, steps: Sequence[Sequence[float]], least: float) -> Column:
+    """A rate after some gradient steps, each held to the lower bound."""
+    if not steps:
+        return rate
+    taken = F.array(*[F.array(*[F.lit(float(g)) for g in step]) for step in steps])
+
+    def take(rate: Column, step: Column) -> Column:
+        return F.greatest(F.lit(float(least)), rate + F.aggregate(F.zip_with(p, step, lambda x, g: x * g), F.lit(0.0), lambda a, b: a + b))
+
+    return F.aggregate(taken, rate, take)
 
 
 def _fit_classifier(labelled: DataFrame, text: str, domain: str, domains: list[str], features: int) -> PipelineModel | None:
@@ -89,84 +107,17 @@ def _fit_classifier(labelled: DataFrame, text: str, domain: str, domains: list[s
     ]).fit(rows)
 
 
-def _fit_lift(narrow: DataFrame, have: np.ndarray, target: np.ndarray, least: float, max_steps: int, tolerance: float) -> tuple[np.ndarray, np.ndarray]:
-    """The ``lift`` that brings the expected tokens to ``target``, and those tokens.
-
-    ``narrow`` has a document's tokens ``t`` and posterior ``p0``, ``p1``, ...  The
-    lift is the minimum of a convex function, whose slope is the gap to the
-    targets.  A term of ``tolerance`` times the present tokens keeps it finite
-    where the lower bound puts a target out of reach.
-    """
-    k = len(have)
-    pairs = [(i, j) for i in range(k) for j in range(i, k)]
-
-    def at(lift: np.ndarray) -> tuple[float, np.ndarray, np.ndarray, np.ndarray]:
-        """Value, slope, curvature and expected tokens."""
-        move = sum((F.col(f"p{i}") * F.lit(float(g)) for i, g in enumerate(lift)), F.lit(0.0))
-        rated = narrow.withColumn("m", move).withColumn("free", F.col("m") + 1 > least).withColumn("r", F.greatest(F.lit(float(least)), F.col("m") + 1))
-        value = F.when(F.col("free"), F.col("m") + F.col("m") * F.col("m") / 2).otherwise(F.col("m") * least - (1 - least) ** 2 / 2)
-        sums = rated.agg(
-            F.sum(F.col("t") * value),
-            *[F.sum(F.col("t") * F.col("r") * F.col(f"p{i}")) for i in range(k)],
-            *[F.sum(F.when(F.col("free"), F.col("t") * F.col(f"p{i}") * F.col(f"p{j}")).otherwise(0.0)) for i, j in pairs],
-        ).first()
-        expected, curvature = np.array(sums[1 : k + 1]), np.diag(tolerance * have)
-        for (i, j), c in zip(pairs, sums[k + 1 :], strict=True):
-            curvature[i, j] += c
-            curvature[j, i] = curvature[i, j]
-        damping = tolerance * have * lift
-        return sums[0] - lift @ target + damping @ lift / 2, expected - target + damping, curvature, expected
-
-    lift = np.zeros(k)
-    value, slope, curvature, expected = at(lift)
-    for _ in range(max_steps):
-        if (np.abs(slope) <= tolerance / 10 * np.maximum(target, have)).all():
-            return lift, expected
-        step, part = np.linalg.solve(curvature, -slope), 1.0
-        while True:
-            new = at(lift + part * step)
-            # A slope that still falls along the step shows progress even where rounding hides it in the value.
-            if new[0] <= value + 1e-4 * part * (slope @ step) or new[1] @ step <= 0 or part < 1e-6:
-                break
-            part /= 2
-        lift = lift + part * step
-        value, slope, curvature, expected = new
-    if (np.abs(slope) <= tolerance / 10 * np.maximum(target, have)).all():
-        return lift, expected
-    raise RuntimeError(f"the reading rates did not settle within {max_steps} steps")
-
-
-def fit_mixture(
-    documents: DataFrame,
-    labelled: DataFrame,
-    text: str = "text",
-    domain: str = "domain",
-    key: str = "doc_id",
-    weights: Mapping[str, float] | None = None,
-    min_rate: float = 0.0,
-    features: int = 4096,
+def train_domains(
+    labelled: DataFrame, text: str = "text", domain: str = "domain", key: str = "doc_id", min_rate: float = 0.0, features: int = 4096,
     max_training_rows: int = 20_000,
-    max_steps: int = 40,
-    tolerance: float = 1e-3,
 ) -> DomainMixer:
-    """Fit the classifier on ``labelled`` and the rates on all ``documents``.
-
-    ``weights`` gives each domain's share of the tokens; without it, shares
-    follow the present tokens to the power ``TEMPER``, which lifts small
-    domains.  The total is the smallest at which no domain has to shrink.
-    The rates use every document.  ``min_rate`` is the lower bound of a rate
-    (0: documents may go; 1: none does).  Where it keeps a domain more than 1 %
-    off its target, the nearest rates are used and a warning names the domain.
-    Rates that don't settle within ``max_steps`` steps are an error.
+    """A mixer that knows the domains of the ``labelled`` documents; its rates are all 1 still.
 
     All labelled rows train the classifier, up to ``max_training_rows``.  When
     there are more, each domain gives its share of that number, chosen by hash,
     but at least about ``LEAST_ROWS`` or all it has.  Rows weigh as much as the
-    labelled rows they stand for, so the domains keep their proportions.
-
-    Rows with a null domain don't train.  A null or empty text has no tokens
-    and the posterior that the classifier gives an empty text.  Without any
-    labelled domain, or without documents, every rate is 1.
+    labelled rows they stand for, so the domains keep their proportions.  Rows
+    with a null domain don't train.
     """
     known = labelled.where(F.col(domain).isNotNull()).select(key, F.col(text), F.col(domain).cast("string").alias(domain))
     counts = known.groupBy(domain).count().collect()  # one row per domain
@@ -179,43 +130,86 @@ def fit_mixture(
     # The text takes part in the hash, so that rows without a key don't all share one fate.
     known = known.withColumn("_drawn", drawn).where(hash_unit(F.lit("train"), key, text) < F.col("_drawn"))
     known = known.withColumn("_weight", 1 / F.col("_drawn"))
-    mixer = DomainMixer(domains, _fit_classifier(known, text, domain, domains, features), text, min_rate)
-    k = len(domains)
+    return DomainMixer(domains, _fit_classifier(known, text, domain, domains, features), text, min_rate)
+
+
+def fit_rates(mixer: DomainMixer, scored: DataFrame, weights: Mapping[str, float] | None = None, max_steps: int = 300, tolerance: float = 1e-3) -> None:
+    """Find the rates that bring the domains of ``scored`` (with ``_tokens`` and ``_p``) to their targets.
+
+    ``weights`` gives each domain's share of the tokens; without it, shares
+    follow the present tokens to the power ``TEMPER``, which lifts small domains.
+    The total is the smallest at which no domain has to shrink.  A domain's part
+    of a step is its gap over its present tokens.  That is the largest step that
+    never overshoots, and it is as large for a rare domain as for a common one.
+
+    Steps end when every gap is below ``tolerance`` times the domain's tokens, or
+    when the gaps no longer shrink because the lower bound keeps a domain off its
+    target: then the nearest rates are used and a warning names the domain.
+    Rates that don't settle within ``max_steps`` steps are an error.  Without
+    tokens every rate stays 1.
+    """
+    k = len(mixer.domains)
+    mixer.steps = []
     if not k:
-        return mixer
-
-    columns = [F.col("_p")[i].alias(f"p{i}") for i in range(k)]
-    narrow = stored(mixer.posteriors(documents.select(text)).select(F.col("_tokens").cast("double").alias("t"), *columns), "posteriors")
-    p = F.array(*[F.col(f"p{i}") for i in range(k)])
-    present = narrow.agg(*[F.coalesce(F.sum(F.col("t") * F.col(f"p{i}")), F.lit(0.0)).alias(f"a{i}") for i in range(k)]).first()
-    have = [max(present[i], 1e-9) for i in range(k)]
-    if sum(present) <= 0:
-        return mixer
-    share = [float(weights.get(d, 0.0)) if weights is not None else have[i] ** TEMPER for i, d in enumerate(domains)]
-    if min(share) < 0 or sum(share) <= 0:
+        return
+
+    def expected_tokens() -> np.ndarray:
+        rated = scored.select("_tokens", "_p", mixer.rate(F.col("_p")).alias("_rate"))
+        sums = rated.agg(*[F.sum(F.col("_tokens") * F.col("_rate") * F.col("_p")[i]) for i in range(k)]).first()
+        return np.array([x or 0.0 for x in sums])
+
+    present = expected_tokens()
+    if present.sum() <= 0:
+        return
+    have = np.maximum(present, 1e-9)
+    share = np.array([float(weights.get(d, 0.0)) for d in mixer.domains]) if weights is not None else have**TEMPER
+    if share.min() < 0 or share.sum() <= 0:
         raise ValueError("weights must not be negative, and one known domain needs a positive weight")
-    share = [s / sum(share) for s in share]
-    scale = max(have[i] / share[i] for i in range(k) if share[i] > 0)
-    target = [scale * s for s in share]
-    mixer.targets = dict(zip(domains, target, strict=True))
-
-    lift, expected = _fit_lift(narrow, np.array(have), np.array(target), min_rate, max_steps, tolerance)
-    mixer.lift = lift.tolist()
-    mixer.expected = dict(zip(domains, expected.tolist(), strict=True))
-    missed = [d for d, e, t, h in zip(domains, expected, target, have, strict=True) if abs(e - t) > 0.01 * max(t, h)]
+    share = share / share.sum()
+    target = (have[share > 0] / share[share > 0]).max() * share
+    mixer.targets = dict(zip(mixer.domains, target.tolist(), strict=True))
+
+    gaps, losses = target - present, []
+    while (np.abs(gaps) > tolerance * np.maximum(target, have)).any():
+        losses.append(float((gaps**2 / have).sum()))
+        if len(losses) > 5 and losses[-1] > 0.999 * losses[-6]:
+            break
+        if len(mixer.steps) == max_steps:
+            raise RuntimeError(f"the reading rates did not settle within {max_steps} steps")
+        mixer.steps.append((gaps / have).tolist())
+        gaps = target - expected_tokens()
+    mixer.expected = dict(zip(mixer.domains, (target - gaps).tolist(), strict=True))
+    missed = [d for d, gap, most in zip(mixer.domains, gaps, np.maximum(target, have), strict=True) if abs(gap) > 0.01 * most]
     if missed:
         told = ", ".join(f"{d}: {mixer.expected[d]:.0f} instead of {mixer.targets[d]:.0f}" for d in missed)
         warnings.warn(f"expected tokens miss their targets ({told})", stacklevel=2)
+
+
+def fit_mixture(
+    documents: DataFrame, labelled: DataFrame, weights: Mapping[str, float] | None = None, min_rate: float = 0.0, max_training_rows: int = 20_000
+) -> DomainMixer:
+    """``train_domains`` on ``labelled``, then ``fit_rates`` over all ``documents`` (``text``).
+
+    A null or empty text has no tokens and the posterior that the classifier
+    gives an empty text.  Without any labelled domain, or without documents,
+    every rate is 1.
+    """
+    mixer = train_domains(labelled, min_rate=min_rate, max_training_rows=max_training_rows)
+    fit_rates(mixer, stored(mixer.posteriors(documents.select("text")).drop("text"), "posteriors"), weights)
     return mixer
 
 
 def document_rates(mixer: DomainMixer, documents: DataFrame, key: str = "doc_id") -> DataFrame:
-    """One row per document: ``doc_id``, likeliest ``domain``, ``tokens``, ``rate`` and ``copies``."""
+    """One row per document: ``doc_id``, likeliest ``domain``, ``tokens``, ``rate`` and ``copies``.
+
+    Of equally likely domains the first in sorted order counts.  ``documents``
+    may have their posteriors already.
+    """
     names = F.array(*map(F.lit, mixer.domains)).cast("array<string>")
-    scored = mixer.posteriors(documents.select(F.col(key).alias("doc_id"), F.col(mixer.text)))
+    scored = documents if "_p" in documents.columns else mixer.posteriors(documents.select(key, mixer.text))
     best = F.array_position(F.col("_p"), F.array_max("_p")).cast("int")
     return scored.select(
-        "doc_id",
+        F.col(key).alias("doc_id"),
         F.try_element_at(names, best).alias("domain"),
         F.col("_tokens").cast("long").alias("tokens"),
         mixer.rate(F.col("_p")).alias("rate"),

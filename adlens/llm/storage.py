@@ -1,23 +1,13 @@
-"""Intermediate tables on the shared checkpoint folder."""
+"""Numbers drawn by hash, and stored tables."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from adlens.session import work_folder
+from adlens.session import stored
 
-
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` under the shared checkpoint folder and read it back.
-
-    This cuts the lineage, so a lost executor re-reads the table instead of
-    recomputing it, and gives later joins a plain scan whose large keys
-    adaptive execution can split.
-    """
-    path = work_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["hash_unit", "stored"]
 
 
 def hash_unit(*cols: Column | str) -> Column:

@@ -117,6 +117,15 @@ def test_shards_slots_and_growth(spark):
         assert (r["size"], r.text_crc32) == (len(raw) + 1, zlib.crc32(raw))
 
 
+def test_one_placement_for_each_number_of_shards(spark):
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.lit("t").alias("text"))
+    for shards in (8, 9):
+        now = {r.doc_id: r.grown_shard for r in sharding.place_documents(docs, shards).collect()}
+        assert now == {r.doc_id: r.shard for r in sharding.place_documents(docs, shards + 1).collect()}
+        assert shards in now.values()
+    assert sharding.place_documents(docs.limit(0), 8).count() == 0
+
+
 def test_changed_weight_moves_rows_only_into_its_subtree(spark):
     tree = sharding.even_tree(8)
     heavier = [sharding.Shard(s.region, s.rack, s.number, 3.0 if s.number == 0 else 1.0) for s in tree]
@@ -188,3 +197,19 @@ def test_target_out_of_reach_is_reported(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, domain string")
     with pytest.warns(UserWarning, match="miss their targets"):
         mixing.fit_mixture(docs, docs, weights={"a": 0.9, "b": 0.1})
+
+
+def test_soft_memberships_reach_the_least_squares_optimum(spark):
+    rng = random.Random(8)
+    rows = []
+    for i in range(300):
+        draws = [rng.random() ** 3 * (5 if d == i % 3 else 1) for d in range(3)]
+        rows.append((i, rng.randint(1, 40), [x / sum(draws) for x in draws]))
+    scored = spark.createDataFrame(rows, "doc_id long, _tokens long, _p array<double>").cache()
+    mixer = mixing.DomainMixer(["a", "b", "c"], None, "text", 0.5)
+    mixing.fit_rates(mixer, scored, {"a": 0.5, "b": 0.3, "c": 0.2})
+    rates = {r.doc_id: r.rate for r in mixing.document_rates(mixer, scored).collect()}
+    assert min(rates.values()) >= 0.5
+    for d, name in enumerate("abc"):
+        total = sum(rates[i] * tokens * p[d] for i, tokens, p in rows)
+        assert total == pytest.approx(mixer.targets[name], rel=0.002) == pytest.approx(mixer.expected[name], rel=0.002)
