@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.llm import decontaminate, jobs, mixing, quality, sharding, shingle_join
-from adlens.llm.storage import stored
+from adlens.session import stored
 from adlens.sources.tables import read_table
 
 SHARDS = 8
@@ -35,7 +35,10 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def mix_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat documents of small languages until each has its share; none is dropped."""
     labelled = jobs.labelled_languages(docs, read_table(spark, data_dir, "labels"))
-    return mixing.fit_mixture(docs, labelled, min_rate=1.0).apply(docs)
+    mixer = mixing.train_domains(labelled, min_rate=1.0)
+    scored = stored(mixer.posteriors(docs), "posteriors")
+    mixing.fit_rates(mixer, scored)
+    return mixer.apply(scored)
 
 
 def place_on_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
