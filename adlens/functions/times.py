@@ -40,3 +40,10 @@ def event_seconds(c: str | Column) -> Column:
     clock = F.substring(c, 11, 1_000)
     in_day = F.substring(c, 12, 2).try_cast("long") * 3600 + F.substring(c, 15, 2).try_cast("long") * 60 + F.substring(c, 18, 2).try_cast("long")
     return F.when(clock.rlike(_CLOCK), F.unix_date(leading_date(c)).cast("long") * 86_400 + in_day)
+
+
+def written_time(seconds: str | Column) -> Column:
+    """Seconds since 1970 as ``2026-12-01 23:34:21``."""
+    seconds = col_(seconds)
+    clock = [F.lpad((F.pmod(seconds, F.lit(86_400)) / size % most).cast("int").cast("string"), 2, "0") for size, most in ((3600, 24), (60, 60), (1, 60))]
+    return F.concat_ws(" ", F.date_from_unix_date(F.floor(seconds / 86_400).cast("int")).cast("string"), F.concat_ws(":", *clock))

@@ -1,4 +1,4 @@
-"""Streaming jobs: the region report and user profiles kept up to date."""
+"""Streaming jobs: the region report, user profiles, credited clicks and visits kept up to date."""
 
 from __future__ import annotations
 
@@ -12,7 +12,9 @@ from adlens.schema import AD_EVENTS, APP_DICTIONARY, COUNT_MEASURES, GEO_CELLS,
 from adlens.session import work_folder
 from adlens.sources.lookups import app_dictionary
 from adlens.sources.tables import read_table, table_path
+from adlens.streaming.clicks import attribute_clicks
 from adlens.streaming.running_totals import current_totals, run_running_totals
+from adlens.streaming.visits import count_slots, read_slots, visits
 
 
 def _stream_path(spark: SparkSession, path: str) -> str:
@@ -106,3 +108,37 @@ def user_profiles_stream(
         spark, out, ["user_id", "tag"], ["weight"],
         lambda df: df.select("user_id", "tag", F.col("weight").cast("long")),
     )
+
+
+def click_attribution_stream(
+    spark: SparkSession,
+    data_dir: str,
+    source: str | None = None,
+    checkpoint: str | None = None,
+    output: str | None = None,
+    wait: str = "30 days",
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Each click with the latest impression of its session in the week before it.
+
+    ``wait`` is how long after later events a row may still arrive; shorter waits
+    need less state.  Passing the same ``checkpoint`` and ``output`` resumes.
+    """
+    ckpt, out = _folders(spark, "click-attribution", checkpoint, output)
+    stream = event_stream(spark, source or table_path(data_dir, AD_EVENTS), max_files_per_trigger)
+    return attribute_clicks(spark, stream, ckpt, out, wait)
+
+
+def user_visits_stream(
+    spark: SparkSession,
+    data_dir: str,
+    source: str | None = None,
+    checkpoint: str | None = None,
+    output: str | None = None,
+    wait: str = "30 days",
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Each user's visits, separated by half an hour without events; options as above."""
+    ckpt, out = _folders(spark, "user-visits", checkpoint, output)
+    count_slots(spark, event_stream(spark, source or table_path(data_dir, AD_EVENTS), max_files_per_trigger), ckpt, out, wait)
+    return visits(read_slots(spark, out))

@@ -21,14 +21,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 def run_running_totals(
     spark: SparkSession,
     stream: DataFrame,
-    keys: list[str],
+    keys: list[str | Column],
     aggregations: list,
     checkpoint: str,
     output: str,
@@ -36,20 +36,41 @@ def run_running_totals(
     available_now: bool = True,
     processing_time: str | None = None,
 ):
-    """Start (and with ``available_now`` run to completion) the totals query."""
+    """Start (and with ``available_now`` run to completion) the totals query.
+
+    ``keys`` are column names, or a time window that lets old totals leave the state.
+    """
+    totals = stream.groupBy(*keys).agg(*aggregations)
+    return run_to_folder(totals, "update", checkpoint, output, query_name, available_now, processing_time)
+
+
+def run_to_folder(
+    rows: DataFrame,
+    mode: str,
+    checkpoint: str,
+    output: str,
+    query_name: str | None = None,
+    available_now: bool = True,
+    processing_time: str | None = None,
+    reduce: Callable[[DataFrame], DataFrame] | None = None,
+):
+    """Write each micro-batch of ``rows`` once, to its own partition of ``output``.
+
+    ``reduce`` may shrink a batch before it is written.
+    """
 
     def write_changes(batch: DataFrame, batch_id: int) -> None:
+        changes = reduce(batch) if reduce else batch
         (
-            batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            changes.withColumn("batch_id", F.lit(batch_id).cast("long"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id")
             .parquet(output)
         )
 
-    totals = stream.groupBy(*keys).agg(*aggregations)
     writer = (
-        totals.writeStream.outputMode("update")
+        rows.writeStream.outputMode(mode)
         .option("checkpointLocation", checkpoint)
         .foreachBatch(write_changes)
     )
