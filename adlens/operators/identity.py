@@ -16,8 +16,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adlens.functions.ids import device_ids, id_columns
+from adlens.functions.text import non_blank
 from adlens.operators.components import connected_components
 from adlens.operators.tagging import BUSINESS_AREA, IDENTITY_FAMILIES, event_tags, without_stopwords
+from adlens.session import stored
 
 
 def events_with_ids(events: DataFrame) -> DataFrame:
@@ -29,11 +31,14 @@ def events_with_ids(events: DataFrame) -> DataFrame:
     )
 
 
-def identity_edges(events: DataFrame) -> DataFrame:
-    """Distinct links from each event's first identifier to each of its identifiers."""
-    linked = events_with_ids(events.select(*id_columns()))
+def identity_edges(events: DataFrame, *by: str) -> DataFrame:
+    """Distinct links from each event's first identifier to each of its identifiers.
+
+    ``by`` names columns of the events to keep apart, such as the day.
+    """
+    linked = events_with_ids(events.select(*id_columns(), *by))
     return linked.select(
-        F.col("first_id").alias("src"), F.explode("ids").alias("dst")
+        F.col("first_id").alias("src"), F.explode("ids").alias("dst"), *by
     ).distinct()
 
 
@@ -143,3 +148,33 @@ def identifier_fanout(events: DataFrame) -> DataFrame:
     return all_ids.join(counts, on="id", how="left").select(
         "id", F.coalesce("linked_ids", F.lit(0)).cast("long").alias("linked_ids")
     )
+
+
+def shared_identifiers(events: DataFrame, devices: int = 3) -> DataFrame:
+    """``id`` of placeholders: identifiers seen with ``devices`` or more values of one identifier column.
+
+    A device has one value per column, so more of them mean more devices.  Equal
+    sets of identifiers are looked at once.  Distinct values are spread over all
+    tasks before they are counted, so a placeholder on most events is no hot key.
+    """
+    columns = id_columns()
+    sets = events_with_ids(events.select(*columns)).select("ids", *[F.when(non_blank(c), F.col(c)).alias(c) for c in columns]).distinct()
+    values = F.array_compact(F.array(*[F.when(F.col(c).isNotNull(), F.struct(F.lit(i).alias("column"), F.col(c).alias("value"))) for i, c in enumerate(columns)]))
+    seen = sets.select(F.explode("ids").alias("id"), values.alias("values")).select("id", F.inline("values")).distinct()
+    return seen.groupBy("id", "column").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= devices).select("id").distinct()
+
+
+def split_identities(spark: SparkSession, events: DataFrame, devices: int = 3) -> DataFrame:
+    """``(id, component, fused_component)``: merged identities without and with the links of placeholders.
+
+    ``component`` is null for a placeholder (see ``shared_identifiers``), which
+    belongs to no one.
+    """
+    fused = identity_components(spark, events).withColumnRenamed("component", "fused_component")
+    shared = stored(shared_identifiers(events, devices), "shared-identifiers")
+    sets = events_with_ids(events.select(*id_columns())).select("ids").distinct()
+    own = sets.select("ids", F.explode("ids").alias("id")).join(shared, "id", "left_anti")
+    # The other identifiers of an event are linked to the smallest of them.
+    first = own.groupBy("ids").agg(F.min("id").alias("src"))
+    links = own.join(first, "ids").select("src", F.col("id").alias("dst")).distinct()
+    return fused.join(connected_components(spark, links), "id", "left").select("id", "component", "fused_component")

@@ -17,6 +17,8 @@ from adlens.operators import profiles as pf
 from adlens.operators import tagging as tg
 from adlens.operators.components import connected_components
 from adlens.operators.events import with_app
+from adlens.operators.identity_updates import read_labels, update_labels
+from adlens.operators.quality import identified_user
 from adlens.plans.ingest import log_to_parquet
 from adlens.schema import (
     AD_EVENTS,
@@ -259,6 +261,38 @@ def identity_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return idn.identity_components(spark, _events(spark, data_dir))
 
 
+def identity_updates_daily(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
+    """Merged identities after adding every event day's links to the stored labels, one day at a time.
+
+    ``label_day`` is the day since which an identifier has its label: profiles
+    stored under an earlier label must move on that day.  Days already in the
+    store at ``store_path`` may be taken again.
+    """
+    path = store_path or work_folder(spark, "identity-labels")
+    dated = _events(spark, data_dir).withColumn("day", store_day(leading_date("requestdate"))).where("day is not null")
+    links = work_folder(spark, "day-links")
+    idn.identity_edges(dated, "day").write.partitionBy("day").parquet(links)
+    by_day = spark.read.schema("src string, dst string, day string").parquet(links)
+    for row in sorted(by_day.select("day").distinct().collect()):  # one row per calendar day
+        update_labels(spark, by_day.where(F.col("day") == row["day"]), row["day"], path)
+    return read_labels(spark, path)[0]
+
+
+def split_fused_identities(spark: SparkSession, data_dir: str, devices: int = 3) -> DataFrame:
+    """Merged identities without the links of placeholder identifiers, beside those with them."""
+    return idn.split_identities(spark, _events(spark, data_dir), devices)
+
+
+def profiles_at_event(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each identified, dated event with the latest profile stored before its day, for training models."""
+    events = _events(spark, data_dir).select(
+        "sessionid", "requestmode", "requestdate", identified_user().alias("user_id"), leading_date("requestdate").alias("date")
+    )
+    return pf.profiles_at_event(events.where("user_id is not null and date is not null"), read_table(spark, data_dir, PROFILE_HISTORY)).select(
+        "sessionid", "requestmode", "requestdate", "user_id", "profile_day", "tags"
+    )
+
+
 def component_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Identifiers and events per merged identity."""
     events = _events(spark, data_dir)

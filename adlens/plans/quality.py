@@ -9,6 +9,7 @@ from adlens.operators import quality as qa
 from adlens.operators.events import region_keys
 from adlens.operators.reports import app_key
 from adlens.schema import AD_EVENTS, APP_DICTIONARY
+from adlens.session import work_folder
 from adlens.sources.lookups import app_dictionary
 from adlens.sources.tables import read_table
 
@@ -43,6 +44,17 @@ def app_distinct_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return qa.approx_distinct_users(keyed, {"app": F.col("app_key")})
 
 
+def region_rolling_reach(spark: SparkSession, data_dir: str, summaries: str | None = None) -> DataFrame:
+    """Estimated users reached per province and city on each day and in the week up to it.
+
+    One summary per region and day is written to the new folder ``summaries``;
+    any other period can be answered from it without the events.
+    """
+    path = summaries or work_folder(spark, "daily-reach")
+    qa.daily_reach(_events(spark, data_dir)).write.parquet(path)
+    return qa.rolling_reach(spark.read.parquet(path))
+
+
 def winprice_quantiles_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and 90th percentile winning price per province and city."""
     return qa.winprice_quantiles(_events(spark, data_dir))
