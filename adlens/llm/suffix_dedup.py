@@ -102,10 +102,12 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 200, bytes_per_sha
     removed and the text stands as it is.
 
     Null and empty texts have no bytes; texts shorter than ``length`` keep all.
-    Rows with equal texts get equal results, also without a ``doc_id``.  Other
-    columns are ignored.  An anchor with more than ``common`` different stretches
-    would fill a shard, so strings there are matched by a 128-bit hash of all
-    their bytes.
+    Repeated rows count as documents of their own, as do rows without ``doc_id``;
+    two different texts may not share a ``doc_id``.  Other columns are ignored.
+    An anchor with more than ``common`` different stretches would fill a shard,
+    so strings there are matched by a 128-bit hash of all their bytes.
+
+    Joins with tables that grow with the corpus are merge joins at every size.
     """
     if length < 8:
         raise ValueError("length must be at least 8")
@@ -113,40 +115,29 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 200, bytes_per_sha
     def describe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in batched(frames, 500):
             rows = []
-            for key, text in zip(frame["doc_id"], frame["text"], strict=True):
-                data = (text or "").encode()
-                found = _stretches(data, length) if len(data) >= length else {"anchor": np.empty(0)}
+            for key, row, text in zip(frame["doc_id"], frame["row"], frame["text"], strict=True):
+                data = text.encode()
+                found = _stretches(data, length) if len(data) >= length else {}
                 spelt = [dict(zip(found, s, strict=True)) for s in zip(*(v.tolist() for v in found.values()), strict=True)]
-                rows.append((key, len(data), hashlib.sha256(data).digest(), spelt))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "sha", "stretches"]).astype({"doc_id": "Int64"})
-
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    described = stored(texts.mapInPandas(describe, f"doc_id long, n_bytes long, sha binary, stretches {_STRETCHES}"), "stretches")
-    long_ones = described.where(F.col("n_bytes") >= length)
-    copies = stored(
-        long_ones.groupBy("sha").agg(F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("_first")).where("copies > 1"), "equal-texts"
-    )
-    # One row stands for all with the same text.
-    single = (
-        long_ones.join(copies, "sha", "left").where("copies is null or doc_id <=> _first")
-        .select("sha", F.coalesce("copies", F.lit(1)).alias("copies"), F.inline("stretches"))
-    )
-    repeated = stored(single.groupBy("anchor").agg(F.sum("copies").alias("places")).where("places > 1").select("anchor"), "repeated-anchors")
-    suspects = stored(single.join(repeated, "anchor"), "suspect-stretches")
+                rows.append((key, row, len(data), hashlib.sha256(data).hexdigest(), spelt))
+            yield pd.DataFrame(rows, columns=["doc_id", "row", "n_bytes", "sha256", "stretches"]).astype({"doc_id": "Int64"})
+
+    text = F.coalesce("text", F.lit(""))
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(text)).alias("row"), text.alias("text"))
+    described = stored(texts.mapInPandas(describe, f"doc_id long, row long, n_bytes long, sha256 string, stretches {_STRETCHES}"), "stretches")
+    places = described.select("row", F.inline("stretches"))
+    repeated = stored(places.groupBy("anchor").count().where("count > 1").select("anchor"), "repeated-anchors")
+    suspects = stored(places.join(repeated.hint("merge"), "anchor"), "suspect-stretches")
     kinds = stored(
-        suspects.groupBy("anchor", "content")
-        .agg(F.sum("copies").alias("places"), F.min(F.struct("sha", "first", "last")).alias("at")), "stretch-kinds"
+        suspects.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("places"), F.min(F.struct("row", "first", "last")).alias("at")), "stretch-kinds"
     )
     variety = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
-    wanted = (
-        kinds.join(variety, "anchor")
-        .groupBy("at.sha").agg(F.collect_list(F.struct("anchor", "content", "at.first", "at.last", "places", (F.col("kinds") > common).alias("frequent"))).alias("wanted"))
-    )
-    doubtful = suspects.select("sha").distinct().join(wanted, "sha", "left")
-    searched = stored(
-        texts.withColumn("sha", F.unhex(F.sha2("text", 256))).join(doubtful, "sha").join(copies, "sha", "left")
-        .where("copies is null or doc_id <=> _first").select("sha", "copies", "text", "wanted"), "suspect-texts",
+    # Of equal stretches one is cut out.
+    wanted = kinds.join(variety, "anchor").groupBy("at.row").agg(
+        F.collect_list(F.struct("anchor", "content", "at.first", "at.last", (F.col("kinds") > common).alias("frequent"))).alias("wanted")
     )
+    doubtful = suspects.select("row").distinct().join(wanted, "row", "left")
+    searched = stored(texts.select("row", "text").join(doubtful.hint("merge"), "row").dropDuplicates(["row"]), "suspect-texts")
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in batched(frames, 200):
@@ -158,16 +149,14 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 200, bytes_per_sha
                     if w["frequent"]:
                         windows = [hashlib.blake2b(piece[i : i + length], digest_size=16).digest() for i in range(len(piece) - length + 1)]
                         piece = None
-                    rows.append((w["anchor"], w["content"], w["places"], piece, windows))
-            yield pd.DataFrame(rows, columns=["anchor", "content", "places", "piece", "windows"])
+                    rows.append((w["anchor"], w["content"], piece, windows))
+            yield pd.DataFrame(rows, columns=["anchor", "content", "piece", "windows"])
 
     pieces = stored(
-        searched.where("wanted is not null").select("text", "wanted")
-        .mapInPandas(cut, "anchor long, content long, places long, piece binary, windows array<binary>"), "pieces",
+        searched.where("wanted is not null").select("text", "wanted").mapInPandas(cut, "anchor long, content long, piece binary, windows array<binary>"), "pieces"
     )
 
     def judge(shard: pd.DataFrame) -> pd.DataFrame:
-        shard = shard.drop_duplicates(["anchor", "content"])  # a repeated row brings its pieces again
         rows = []
         for anchor, content, marks in zip(shard["anchor"], shard["content"], repeated_strings(list(shard["piece"]), length), strict=True):
             rows += [(anchor, content, a, b) for a, b in zip(*_spans(marks), strict=True)]
@@ -177,42 +166,36 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 200, bytes_per_sha
     total = gathered.agg(F.coalesce(F.sum(F.octet_length("piece")), F.lit(0))).first()[0]
     shards = math.ceil(total / bytes_per_shard) + 1
     sorted_out = gathered.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards))).applyInPandas(judge, "anchor long, content long, a int, b int")
-    windows = pieces.where("piece is null").dropDuplicates(["anchor", "content"]).select("anchor", "content", F.posexplode("windows").alias("a", "window"))
+    windows = pieces.where("piece is null").select("anchor", "content", F.posexplode("windows").alias("a", "window"))
     often = windows.groupBy("window").count().where("count > 1").select("window")
     counted = windows.join(often, "window").select("anchor", "content", "a", F.col("a").alias("b"))
     whole = kinds.where("places > 1").select("anchor", "content", F.lit(0).alias("a"), (F.col("at.last") - F.col("at.first")).alias("b"))
     marks = stored(whole.unionByName(sorted_out).unionByName(counted), "repeated-strings")
-    spans = (
-        suspects.where("copies = 1").join(marks, ["anchor", "content"])
-        .groupBy("sha").agg(F.collect_list(F.struct((F.col("first") + F.col("a")).alias("a"), (F.col("first") + F.col("b")).alias("b"))).alias("spans"))
+    spans = suspects.join(marks.hint("merge"), ["anchor", "content"]).groupBy("row").agg(
+        F.collect_set(F.struct((F.col("first") + F.col("a")).alias("a"), (F.col("first") + F.col("b")).alias("b"))).alias("spans")
     )
 
     def remove(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in batched(frames, 500):
             rows = []
-            for sha, text, spans in zip(frame["sha"], frame["text"], frame["spans"], strict=True):
+            for row, text, spans in zip(frame["row"], frame["text"], frame["spans"], strict=True):
                 data = np.frombuffer(text.encode(), np.uint8)
                 edges = np.zeros(len(data) + 1, np.int32)
                 np.add.at(edges, [s["a"] for s in spans], 1)
                 np.add.at(edges, [s["b"] + length for s in spans], -1)
                 gone = np.cumsum(edges[:-1]) > 0
                 kept = data[~gone].tobytes()
-                rows.append((sha, int(gone.sum()), len(_spans(gone)[0]), hashlib.sha256(kept).hexdigest(), kept))
-            yield pd.DataFrame(rows, columns=["sha", "_removed", "_spans", "_sha256", "_kept"])
+                rows.append((row, int(gone.sum()), len(_spans(gone)[0]), hashlib.sha256(kept).hexdigest(), kept))
+            yield pd.DataFrame(rows, columns=["row", "removed", "spans", "sha", "kept"])
 
     shortened = stored(
-        searched.where("copies is null").select("sha", "text").join(spans, "sha")
-        .mapInPandas(remove, "sha binary, _removed long, _spans long, _sha256 string, _kept binary"), "shortened",
+        searched.select("row", "text").join(spans.hint("merge"), "row").mapInPandas(remove, "row long, removed long, spans long, sha string, kept binary"), "shortened"
     )
-    copied = F.col("copies").isNotNull()
-    return (
-        described.select("doc_id", "n_bytes", "sha").join(copies.select("sha", "copies"), "sha", "left").join(shortened, "sha", "left")
-        .select(
-            "doc_id",
-            "n_bytes",
-            F.when(copied, F.col("n_bytes")).otherwise(F.coalesce("_removed", F.lit(0))).alias("n_removed"),
-            F.when(copied, F.lit(1)).otherwise(F.coalesce("_spans", F.lit(0))).cast("long").alias("n_spans"),
-            F.when(copied, F.sha2(F.lit("").cast("binary"), 256)).otherwise(F.coalesce("_sha256", F.lower(F.hex("sha")))).alias("kept_sha256"),
-            F.when(copied, F.lit("").cast("binary")).otherwise(F.col("_kept")).alias("kept"),
-        )
+    return described.select("doc_id", "row", "n_bytes", "sha256").join(shortened, "row", "left").select(
+        "doc_id",
+        "n_bytes",
+        F.coalesce("removed", F.lit(0)).cast("long").alias("n_removed"),
+        F.coalesce("spans", F.lit(0)).cast("long").alias("n_spans"),
+        F.coalesce("sha", "sha256").alias("kept_sha256"),
+        "kept",
     )
