@@ -180,6 +180,11 @@ def lookalike_users(spark: SparkSession, data_dir: str, seed: DataFrame | None =
     return audience.lookalikes(profiles_for(spark, data_dir, tg.ALL_FAMILIES), seed)
 
 
+def tag_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rules from tags that a tenth of the users carry together to a further tag that half of them have."""
+    return audience.tag_rules(profiles_for(spark, data_dir, tg.ALL_FAMILIES))
+
+
 def engagement_profiles(spark: SparkSession, data_dir: str, rule: tg.TagRule | None = None) -> DataFrame:
     """Profiles from a caller's rule that also gives weights.
 

@@ -7,7 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from adlens.operators import events as ev
 from adlens.operators import reports as rp
 from adlens.operators import sessions
+from adlens.operators.channel_credit import channel_credit as credited_channels
+from adlens.plans.ingest import log_to_parquet
 from adlens.schema import AD_EVENTS, APP_DICTIONARY
+from adlens.session import work_folder
 from adlens.sinks.files import write_region_counts_json, write_report_text
 from adlens.sinks.jdbc import append_to_table
 from adlens.sources.lookups import app_dictionary
@@ -131,3 +134,23 @@ def event_app_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def located_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events with a geohash cell inside the covered area."""
     return ev.located_events(_events(spark, data_dir))
+
+
+def campaign_report_from_text(
+    spark: SparkSession, data_dir: str, log_text: str | None = None, events_output: str | None = None, rejected_output: str | None = None
+) -> DataFrame:
+    """From a day's raw log lines, re-deliveries removed, to the report for each advertiser.
+
+    The log is read from the text files at ``log_text``, or from the stored table
+    of its lines.  The typed events are written as Snappy Parquet to
+    ``events_output`` and the lines with too few fields to ``rejected_output``;
+    without these, both go to the checkpoint folder.
+    """
+    events_path = events_output or work_folder(spark, "typed-events")
+    log_to_parquet(spark, data_dir, events_path, rejected_output or work_folder(spark, "short-lines"), log_text, once=True)
+    return rp.campaign_report(spark.read.parquet(events_path))
+
+
+def channel_credit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clicks, shared among the ad channels by how many would be lost without each."""
+    return credited_channels(_events(spark, data_dir))
