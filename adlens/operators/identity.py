@@ -157,10 +157,9 @@ def shared_identifiers(events: DataFrame, devices: int = 3) -> DataFrame:
     sets of identifiers are looked at once.  Distinct values are spread over all
     tasks before they are counted, so a placeholder on most events is no hot key.
     """
-    columns = id_columns()
-    sets = events_with_ids(events.select(*columns)).select("ids", *[F.when(non_blank(c), F.col(c)).alias(c) for c in columns]).distinct()
-    values = F.array_compact(F.array(*[F.when(F.col(c).isNotNull(), F.struct(F.lit(i).alias("column"), F.col(c).alias("value"))) for i, c in enumerate(columns)]))
-    seen = sets.select(F.explode("ids").alias("id"), values.alias("values")).select("id", F.inline("values")).distinct()
+    columns = [F.when(non_blank(c), F.struct(F.lit(i).alias("column"), F.xxhash64(c).alias("value"))) for i, c in enumerate(id_columns())]
+    sets = stored(events_with_ids(events.select(*id_columns())).select("ids", F.array_compact(F.array(*columns)).alias("values")).distinct(), "identifier-sets")
+    seen = sets.select(F.explode("ids").alias("id"), "values").select("id", F.inline("values")).distinct()
     return seen.groupBy("id", "column").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= devices).select("id").distinct()
 
 
