@@ -136,7 +136,7 @@ def test_reordered_benchmark_passages_are_found(spark):
         (3, ", ".join(w.upper() for w in item)),
         (4, None), (5, ""), (6, " ".join(filler * 300)),
     ]
-    bench = spark.createDataFrame([(7, " ".join(item)), (8, None), (9, "too short"), (None, "x")], "item_id long, text string")
+    bench = spark.createDataFrame([(7, " ".join(item)), (8, None), (9, "too short"), (10, "!"), (None, "x")], "item_id long, text string")
     frame = spark.createDataFrame(docs, "doc_id long, text string")
     report = {r.doc_id: r for r in decontaminate.leak_report(frame, bench).collect()}
     assert {k: (r.item_id, r.coverage) for k, r in report.items()} == {1: (7, 1.0), 3: (7, 1.0)}
@@ -145,12 +145,43 @@ def test_reordered_benchmark_passages_are_found(spark):
     assert decontaminate.leak_report(frame, bench.limit(0)).count() == 0
 
 
-def test_benchmark_in_parts_finds_the_same(spark):
-    items = [(i, " ".join(f"i{i}w{j}" for j in range(12))) for i in range(9)]
+def _longest_first(doc: list[str], item: list[str], least: int) -> list[tuple[int, int, int]]:
+    """Greedy tiles found by trying every pair of places."""
+    free_d, free_i, tiles = [True] * len(doc), [True] * len(item), []
+    while True:
+        best = (0, 0, 0)
+        for d in range(len(doc)):
+            for i in range(len(item)):
+                n = 0
+                while d + n < len(doc) and i + n < len(item) and free_d[d + n] and free_i[i + n] and doc[d + n] == item[i + n]:
+                    n += 1
+                if n > best[2]:
+                    best = (d, i, n)
+        d, i, n = best
+        if n < least:
+            return tiles
+        free_d[d : d + n], free_i[i : i + n] = [False] * n, [False] * n
+        tiles.append(best)
+
+
+def test_leaks_equal_plain_tiling(spark):
+    rng = random.Random(8)
+    items = [(i % 25, " ".join(rng.choices("abcd", k=rng.randint(1, 14)))) for i in range(30)]  # five ids repeat
+    docs = [(i, " ".join(rng.choices("abcde", k=rng.randint(0, 30)))) for i in range(60)]
+    docs += docs[:5] + [(100, items[3][1]), (None, items[4][1])]
+    want = Counter()
+    for doc_id, text in docs:
+        for item_id, item in set(items):
+            words = item.split()
+            tiles = _longest_first(text.split(), words, min(3, len(words)))
+            if (share := sum(t[2] for t in tiles) / len(words)) >= 0.6:
+                want[(doc_id, item_id, share, tuple(tiles))] += 1
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
     bench = spark.createDataFrame(items, "item_id long, text string")
-    docs = spark.createDataFrame([(i, t) for i, t in items], "doc_id long, text string")
-    leaks = decontaminate.leaked_items(bench, docs["text"], max_items=2)
-    assert {r[0]: [x.item_id for x in r[1]] for r in docs.select("doc_id", leaks).collect()} == {i: [i] for i in range(9)}
+    got = decontaminate.leak_report(frame, bench, least=3).collect()
+    assert Counter((r.doc_id, r.item_id, r.coverage, tuple(map(tuple, r.tiles))) for r in got) == want
+    leaked = Counter(d for d in docs if any(w[0] == d[0] for w in want))
+    assert Counter(map(tuple, decontaminate.clean_documents(frame, bench, least=3).collect())) == Counter(docs) - leaked
 
 
 def _greedy(word: str, pieces: set[str]) -> int:
