@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.functions.tags import app_tags
@@ -19,6 +19,7 @@ from adlens.operators.components import connected_components
 from adlens.operators.events import with_app
 from adlens.operators.identity_updates import read_labels, update_labels
 from adlens.operators.quality import identified_user
+from adlens.operators.segments import audience_segments as divide_audience
 from adlens.plans.ingest import log_to_parquet
 from adlens.schema import (
     AD_EVENTS,
@@ -29,7 +30,7 @@ from adlens.schema import (
     PROFILE_HISTORY,
     STOPWORDS,
 )
-from adlens.session import work_folder
+from adlens.session import stored, work_folder
 from adlens.sinks.profile_store import read_store, upsert_day, upsert_days
 from adlens.sources.lookups import app_dictionary, read_dictionary_text, read_stopword_text
 from adlens.sources.tables import read_table
@@ -144,13 +145,14 @@ def profile_store_upsert(
 def profile_store_history_merge(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
     """The profile store after writing the profiles of every event day over the stored history.
 
-    An event belongs to the day in its ``requestdate``; the job logs how many
+    An event belongs to the day in its ``requestdate``; the job warns how many
     events have no usable date and so belong to none.  With ``store_path`` the
     days are upserted into that store, which is created when absent, and the
     store is read back.
     """
-    events = _events(spark, data_dir).withColumn("day", store_day(leading_date("requestdate")))
-    log.info("%d events have no usable date", events.where("day is null").count())
+    dates = Observation("event dates")
+    dated = _events(spark, data_dir).withColumn("day", store_day(leading_date("requestdate")))
+    events = dated.observe(dates, F.count_if(F.col("day").isNull()).alias("missing"))
     profiles = tg.user_profiles(
         events.where("day is not null"),
         dictionary=_dictionary(spark, data_dir),
@@ -158,7 +160,9 @@ def profile_store_history_merge(spark: SparkSession, data_dir: str, store_path:
         cells=_cells(spark, data_dir),
         by=["day"],
     )
-    packed = pf.pack_profiles(profiles, "user_id", "day")
+    packed = stored(pf.pack_profiles(profiles, "user_id", "day"), "profiles-by-day")
+    if missing := dates.get["missing"]:
+        log.warning("%d events have no usable date and are in no profile", missing)
     if store_path:
         upsert_days(spark, packed, store_path)
         return read_store(spark, store_path).select("user_id", "day", "tags")
@@ -180,6 +184,11 @@ def lookalike_users(spark: SparkSession, data_dir: str, seed: DataFrame | None =
     return audience.lookalikes(profiles_for(spark, data_dir, tg.ALL_FAMILIES), seed)
 
 
+def audience_segments(spark: SparkSession, data_dir: str, segments: int = 8) -> DataFrame:
+    """All identified users divided into segments of similar tag profiles."""
+    return divide_audience(profiles_for(spark, data_dir, tg.ALL_FAMILIES), segments)
+
+
 def tag_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rules from tags that a tenth of the users carry together to a further tag that half of them have."""
     return audience.tag_rules(profiles_for(spark, data_dir, tg.ALL_FAMILIES))

@@ -9,7 +9,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from adlens.operators import audience
+from adlens.operators import audience, segments
 from adlens.plans import profiles as jobs
 from tests import bruteforce as bf
 from tests.conftest import rows_of, same_bag
@@ -54,6 +54,37 @@ def test_lookalikes_without_seed(spark):
     assert {tuple(r) for r in audience.lookalikes(profiles, nobody).collect()} == {("a", 0.0), ("b", 0.0)}
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_segments_hold_their_nearest_users(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    users = defaultdict(dict)
+    for (user, tag), weight in bf.profiles(d).items():
+        if user != bf.NO_ID:
+            users[user][tag] = weight
+    scaled = {u: {t: w / math.sqrt(sum(x * x for x in v.values())) for t, w in v.items()} for u, v in users.items()}
+    got = {r.user_id: r.segment for r in jobs.audience_segments(spark, d).collect()}
+    assert got.keys() == scaled.keys() and set(got.values()) == set(range(8))
+    centres = [Counter() for _ in range(8)]
+    sizes = Counter(got.values())
+    for u, v in scaled.items():
+        for t, w in v.items():
+            centres[got[u]][t] += w / sizes[got[u]]
+    lengths = [sum(w * w for w in c.values()) for c in centres]
+    near = 0
+    for u, v in scaled.items():
+        far = [n - 2 * sum(w * c[t] for t, w in v.items()) for n, c in zip(lengths, centres, strict=True)]
+        near += far[got[u]] <= min(far) + 1e-7
+    assert near >= 0.98 * len(scaled)
+
+
+def test_segments_of_few_profiles(spark):
+    rows = [("a", "x", 1), ("a", "y", 3), ("b", "x", 2), ("b", "y", 6), ("c", "x", 1), ("d", "z", 5)]
+    frame = spark.createDataFrame(rows, "user_id string, tag string, weight long")
+    got = {r.user_id: r.segment for r in segments.audience_segments(frame).collect()}
+    assert got["a"] == got["b"] and len(set(got.values())) == 3
+    assert segments.audience_segments(frame.limit(0)).count() == 0
+
+
 def _day(text: str | None) -> str | None:
     head = (text or "")[:10]
     for mark in "-/":
@@ -66,7 +97,7 @@ def _day(text: str | None) -> str | None:
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-def test_store_after_every_event_day(spark, data_root, folder, tmp_path):
+def test_store_after_every_event_day(spark, data_root, folder, tmp_path, caplog):
     d = f"{data_root}/{folder}"
     names, stop, cells = bf.dictionary(d), bf.stopwords(d), bf.cells(d)
     days = defaultdict(Counter)
@@ -77,6 +108,8 @@ def test_store_after_every_event_day(spark, data_root, folder, tmp_path):
     history = {(r["user_id"], r["day"]): r["tags"] for r in bf.rows(d, "profile_history")}
     got = {(r.user_id, r.day): r.tags for r in jobs.profile_store_history_merge(spark, d).collect()}
     assert got == history | new
+    missing = sum(_day(r["requestdate"]) is None for r in bf.rows(d, "ad_events"))
+    assert (f"{missing} events have no usable date" in caplog.text) == (missing > 0)
     store = f"{tmp_path}/store"
     for _ in range(2):  # the first run creates the store, the second changes nothing
         written = jobs.profile_store_history_merge(spark, d, store_path=store).collect()
