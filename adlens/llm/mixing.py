@@ -4,17 +4,19 @@ A classifier trained on the labelled documents gives every document a posterior
 over the domains.  Each document then gets a rate (how many times it is read in
 one epoch) so that the expected tokens of every domain meet a target.
 
-The rates are fitted by projected gradients: a step moves every document's rate
-along the slope of the squared gaps between expected and target tokens, then
-back to the lower bound if it fell below.  The slope needs one distributed sum
-per domain.  All steps together are a few numbers per domain, so a rate can be
-computed from them anywhere.
+The rates are fitted by projected gradients: a step moves every document along
+the slope of the squared gaps between expected and target tokens, and its rate is
+the point where it stands, projected to the lower bound.  The slope needs one
+distributed sum per domain.  Since only rates are projected and not the points
+that they come from, all steps add up to one number per domain (its lift), and a
+rate can be computed from these anywhere.
 """
 
 from __future__ import annotations
 
+import math
 import warnings
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -31,6 +33,8 @@ from adlens.llm.storage import hash_unit, stored
 TEMPER = 0.7
 #: A domain trains the classifier with at least about so many labelled rows, or with all it has.
 LEAST_ROWS = 200
+#: Gradient steps that may pass without halving the squared gaps.
+PATIENCE = 10
 
 
 def _words(text: str) -> Column:
@@ -45,7 +49,7 @@ class DomainMixer:
     model: PipelineModel | None
     text: str
     min_rate: float
-    steps: list[list[float]] = field(default_factory=list)
+    lifts: list[float] = field(default_factory=list)
     expected: dict[str, float] = field(default_factory=dict)
     targets: dict[str, float] = field(default_factory=dict)
 
@@ -55,11 +59,14 @@ class DomainMixer:
         if self.model is None:  # at most one domain is known
             return worded.drop("_words").withColumn("_p", F.array(*[F.lit(1.0) for _ in self.domains]).cast("array<double>"))
         scored = self.model.transform(worded).withColumn("_p", vector_to_array("_posterior"))
-        return scored.drop("_words", "_counts", "_unit", "_raw", "_posterior", "_label")
+        return scored.drop("_words", "_counts", "_unit", "_raw", "_posterior", "_guess")
 
     def rate(self, p: Column) -> Column:
         """The rate of a document with posterior ``p``; 1 before the rates are fitted."""
-        return _stepped(F.lit(1.0), p, self.steps, self.min_rate)
+        moved = F.lit(1.0)
+        for i, lift in enumerate(self.lifts):
+            moved = moved + p[i] * F.lit(float(lift))
+        return F.greatest(F.lit(float(self.min_rate)), moved) if self.lifts else moved
 
     def copies(self, rate: Column, key: Column) -> Column:
         """A whole number of copies whose mean is the rate; the key decides the rounding."""
@@ -77,18 +84,6 @@ class DomainMixer:
         return repeated.select(*columns)
 
 
-def _stepped(rate: Column, p: Column, steps: Sequence[Sequence[float]], least: float) -> Column:
-    """A rate after some gradient steps, each held to the lower bound."""
-    if not steps:
-        return rate
-    taken = F.array(*[F.array(*[F.lit(float(g)) for g in step]) for step in steps])
-
-    def take(rate: Column, step: Column) -> Column:
-        return F.greatest(F.lit(float(least)), rate + F.aggregate(F.zip_with(p, step, lambda x, g: x * g), F.lit(0.0), lambda a, b: a + b))
-
-    return F.aggregate(taken, rate, take)
-
-
 def _fit_classifier(labelled: DataFrame, text: str, domain: str, domains: list[str], features: int) -> PipelineModel | None:
     if len(domains) < 2:
         return None
@@ -141,24 +136,28 @@ def fit_rates(mixer: DomainMixer, scored: DataFrame, weights: Mapping[str, float
     The total is the smallest at which no domain has to shrink.  A domain's part
     of a step is its gap over its present tokens.  That is the largest step that
     never overshoots, and it is as large for a rare domain as for a common one.
+    Steps gather momentum, which is dropped when it leads uphill.
 
     Steps end when every gap is below ``tolerance`` times the domain's tokens, or
-    when the gaps no longer shrink because the lower bound keeps a domain off its
-    target: then the nearest rates are used and a warning names the domain.
-    Rates that don't settle within ``max_steps`` steps are an error.  Without
+    when ``PATIENCE`` steps don't halve the squared gaps.  The latter happens when
+    the lower bound holds a domain above its target: documents that are read more
+    for one domain also carry tokens of others.  The nearest rates found are used,
+    and a warning names the domains that miss their target by over 1 %.  Without
     tokens every rate stays 1.
     """
     k = len(mixer.domains)
-    mixer.steps = []
+    mixer.lifts = []
     if not k:
         return
 
-    def expected_tokens() -> np.ndarray:
-        rated = scored.select("_tokens", "_p", mixer.rate(F.col("_p")).alias("_rate"))
-        sums = rated.agg(*[F.sum(F.col("_tokens") * F.col("_rate") * F.col("_p")[i]) for i in range(k)]).first()
+    def expected_tokens(lifts: np.ndarray) -> np.ndarray:
+        mixer.lifts = lifts.tolist()
+        read = F.col("_tokens") * mixer.rate(F.col("_p"))
+        sums = scored.select("_p", read.alias("_read")).agg(*[F.sum(F.col("_read") * F.col("_p")[i]) for i in range(k)]).first()
         return np.array([x or 0.0 for x in sums])
 
-    present = expected_tokens()
+    sums = scored.agg(*[F.sum(F.col("_tokens") * F.col("_p")[i]) for i in range(k)]).first()
+    present = np.array([x or 0.0 for x in sums])
     if present.sum() <= 0:
         return
     have = np.maximum(present, 1e-9)
@@ -169,17 +168,28 @@ def fit_rates(mixer: DomainMixer, scored: DataFrame, weights: Mapping[str, float
     target = (have[share > 0] / share[share > 0]).max() * share
     mixer.targets = dict(zip(mixer.domains, target.tolist(), strict=True))
 
-    gaps, losses = target - present, []
-    while (np.abs(gaps) > tolerance * np.maximum(target, have)).any():
+    largest = np.maximum(target, have)
+    stepped = at = np.zeros(k)
+    momentum = 1.0
+    losses: list[float] = []
+    for step in range(max_steps + 1):
+        gaps = target - expected_tokens(at)
         losses.append(float((gaps**2 / have).sum()))
-        if len(losses) > 5 and losses[-1] > 0.999 * losses[-6]:
+        if losses[-1] == min(losses):
+            nearest, left = at, gaps
+        stuck = step >= PATIENCE and min(losses[-PATIENCE:]) > 0.5 * min(losses[:-PATIENCE])
+        if stuck or (np.abs(gaps) <= tolerance * largest).all():
             break
-        if len(mixer.steps) == max_steps:
-            raise RuntimeError(f"the reading rates did not settle within {max_steps} steps")
-        mixer.steps.append((gaps / have).tolist())
-        gaps = target - expected_tokens()
-    mixer.expected = dict(zip(mixer.domains, (target - gaps).tolist(), strict=True))
-    missed = [d for d, gap, most in zip(mixer.domains, gaps, np.maximum(target, have), strict=True) if abs(gap) > 0.01 * most]
+        ahead = at + gaps / have
+        if gaps @ (ahead - stepped) < 0:
+            momentum = 1.0
+        grown = (1 + math.sqrt(1 + 4 * momentum**2)) / 2
+        at = ahead + (momentum - 1) / grown * (ahead - stepped)
+        stepped, momentum = ahead, grown
+
+    mixer.lifts = nearest.tolist()
+    mixer.expected = dict(zip(mixer.domains, (target - left).tolist(), strict=True))
+    missed = [d for d, gap, most in zip(mixer.domains, left, largest, strict=True) if abs(gap) > 0.01 * most]
     if missed:
         told = ", ".join(f"{d}: {mixer.expected[d]:.0f} instead of {mixer.targets[d]:.0f}" for d in missed)
         warnings.warn(f"expected tokens miss their targets ({told})", stacklevel=2)

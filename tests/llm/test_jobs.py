@@ -103,11 +103,7 @@ def messy(spark, data_root):
     return docs.withColumns({"component_id": F.lit("clash"), "score": F.lit(1.5), "tiles": F.lit(None).cast("int")}).cache()
 
 
-# Mixing takes a Spark job for each gradient step; test_tables.py covers it on smaller tables.
-STAGES = [s for s in corpus_pipeline.STAGES if s[0] != "mixing"]
-
-
-@pytest.mark.parametrize(("name", "stage"), STAGES, ids=[n for n, _ in STAGES])
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES, ids=[n for n, _ in corpus_pipeline.STAGES])
 def test_stage_on_odd_rows(spark, data_root, messy, name, stage):
     folder = f"{data_root}/sf0.001"
     result = stage(spark, messy, folder)
@@ -118,6 +114,8 @@ def test_stage_on_odd_rows(spark, data_root, messy, name, stage):
         assert -3 not in {k for k, _ in after} and {-1, -2, None} <= {k for k, _ in after}
     if name == "near copies":
         assert {-1, -2, None} <= {k for k, _ in after}
+    if name == "mixing":
+        assert all(after[row] >= n for row, n in before.items())
     if name == "sharding":
         assert after == before
     assert stage(spark, messy.limit(0), folder).count() == 0
