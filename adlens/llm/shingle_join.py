@@ -7,8 +7,12 @@ its transpose says.  That product is only worked out where it can matter:
 * Equal sets are one row, whatever the number of copies.
 * Sizes bound the overlap: similar sets share at least a fixed part of either,
   so among each set's rarest shingles, up to a number that follows from its
-  size, at least one is shared.  Those shingles, joined in stars around one
-  document each, give groups outside of which no pair can be similar.
+  size, at least one is shared.  Only documents that share such a shingle are
+  candidates for each other.
+* Candidates first compare short sketches of their sets, which give a lower bound
+  for the number of shingles that only one of two sets has.  Pairs that pass,
+  joined, give groups outside of which no pair can be similar.  A rare passage in
+  two otherwise different documents joins nothing, so groups don't chain.
 * Groups are cut into blocks by size and hash.  Pairs of blocks of compatible
   sizes are multiplied in tasks of their own, a bounded number of columns at a
   time; pairs below the bound are discarded there, and what leaves a task grows
@@ -19,7 +23,7 @@ from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -33,6 +37,9 @@ from adlens.operators.components import connected_components
 COLUMNS_AT_ONCE = 4096
 #: Sets up to this size hand in all their shingles as candidates for the rarest.
 SMALL_SET = 64
+#: Sketches that meet in one comparison, and numbers compared at a time.
+SKETCHES_AT_ONCE = 2048
+NUMBERS_AT_ONCE = 2**22
 
 
 def _least_overlap(size, percent: int):
@@ -49,6 +56,17 @@ def _sampled_below(percent: int) -> int:
     return min(2**63 - 1, int(-(2**63) + share * 2**64))
 
 
+def _sketch(shingles: np.ndarray) -> np.ndarray:
+    """The size of a set, then one bit for each of as many bins as it has shingles, or up to twice that.
+
+    A bit tells whether its bin holds an odd number of shingles.  Two sketches
+    differ in no more bits than there are shingles in only one of the sets.
+    """
+    bins = 64 * 2 ** max(0, math.ceil(math.log2(max(1, len(shingles)) / 64)))
+    odd = np.bincount((shingles & np.uint64(bins - 1)).astype(np.int64), minlength=bins) & 1
+    return np.concatenate([np.array([len(shingles)], np.uint64), np.packbits(odd.astype(np.uint8), bitorder="little").view(np.uint64)])
+
+
 def _describe(words: int, percent: int):
     cut = _sampled_below(percent)
 
@@ -65,14 +83,14 @@ def _describe(words: int, percent: int):
                     given = signed
                 else:
                     given = signed[:sampled]
-                rows.append((key, n, sampled, digest[0], digest[1], given))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "sampled", "set_a", "set_b", "given"]).astype({"doc_id": "Int64"})
+                rows.append((key, n, sampled, digest[0], digest[1], given, _sketch(shingles).tobytes()))
+            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "sampled", "set_a", "set_b", "given", "sketch"]).astype({"doc_id": "Int64"})
 
     return describe
 
 
 def _candidate_groups(sets: DataFrame, percent: int) -> DataFrame:
-    """``doc_id`` and ``group`` of every set that shares one of its rarest shingles."""
+    """``doc_id`` and ``group`` of every set that may be similar to another one."""
     cut = F.lit(_sampled_below(percent))
     given = sets.select("doc_id", F.explode("given").alias("shingle"))
     common = stored(given.groupBy("shingle").agg(F.count(F.lit(1)).alias("docs")).where("docs > 1"), "common-shingles")
@@ -94,9 +112,27 @@ def _candidate_groups(sets: DataFrame, percent: int) -> DataFrame:
         .select("doc_id", F.col("s.shingle").alias("shingle"))
     )
     placed = stored(placed, "rare-shingles")
-    centre = stored(placed.groupBy("shingle").agg(F.min("doc_id").alias("src"), F.count(F.lit(1)).alias("docs")).where("docs > 1"), "centres")
-    stars = placed.join(centre, "shingle").select("src", F.col("doc_id").alias("dst")).distinct()
-    return connected_components(sets.sparkSession, stars).select(F.col("id").alias("doc_id"), F.col("component").alias("group"))
+    near = _near_sketches(placed, sets.select("doc_id", "n_shingles", F.col("sketch").alias("content")), percent)
+    return connected_components(sets.sparkSession, near).select(F.col("id").alias("doc_id"), F.col("component").alias("group"))
+
+
+def _near_sketches(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``src`` and ``dst``: links that join all sets which share a shingle of ``placed`` and have similar sketches."""
+    # Near copies share many shingles, most of them with the same documents.  One shingle stands
+    # for all that have the same documents, known by four sums of 32 bits each.
+    hashes = [F.xxhash64("doc_id"), F.xxhash64(F.lit(1), "doc_id")]
+    halves = [half for h in hashes for half in (h.bitwiseAND(F.lit(2**32 - 1)), F.shiftrightunsigned(h, 32))]
+    sums = [F.sum(half).alias(f"sum_{i}") for i, half in enumerate(halves)]
+    sharers = placed.groupBy("shingle").agg(F.count(F.lit(1)).alias("docs"), *sums).where("docs > 1")
+    standing = sharers.groupBy("docs", *[f"sum_{i}" for i in range(len(sums))]).agg(F.min("shingle").alias("shingle"))
+    members = stored(
+        placed.join(stored(standing.select("shingle"), "standing-shingles"), "shingle")
+        .join(sets.select("doc_id", "n_shingles"), "doc_id")
+        .select(F.col("shingle").alias("group"), "doc_id", "n_shingles", F.lit(1).alias("copies")),
+        "sharers",
+    )
+    found = _compared(_tiles(members, percent, SKETCHES_AT_ONCE), sets.select("doc_id", "content"), _similar_sketches(percent))
+    return found.select(F.col("root").alias("src"), F.col("doc_id").alias("dst")).distinct()
 
 
 def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -130,18 +166,58 @@ def _stars(links: np.ndarray, ids: np.ndarray) -> np.ndarray:
 
 
 def _similar(percent: int):
-    """Links inside one tile; ``side`` 0 and 1 are its two blocks, 2 a whole group."""
+    """Links between similar sets of one tile."""
 
     def linked(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
         shared = _overlaps(a, b)
         sizes = np.array([len(s) for s in a])[:, None] + np.array([len(s) for s in b])[None, :]
         return 100 * shared >= percent * (sizes - shared)
 
-    def similar(tile: pd.DataFrame) -> pd.DataFrame:
+    return _links_in_tile(linked)
+
+
+def _similar_sketches(percent: int):
+    """Links between the sets of one tile whose sketches don't rule out that they are similar."""
+
+    def linked(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
+        sizes = np.array([s[0] for s in a], np.int64)[:, None] + np.array([s[0] for s in b], np.int64)[None, :]
+        return (100 + percent) * _different_bits(a, b) <= (100 - percent) * sizes
+
+    return _links_in_tile(linked)
+
+
+def _different_bits(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """The bits in which every pair of sketches differs; the longer one is folded to the length of the shorter."""
+
+    def by_length(sketches: list[np.ndarray]) -> dict[int, np.ndarray]:
+        lengths = np.array([len(s) - 1 for s in sketches])
+        return {int(n): np.flatnonzero(lengths == n) for n in np.unique(lengths)}
+
+    def folded(sketches: list[np.ndarray], rows: np.ndarray, length: int) -> np.ndarray:
+        return np.bitwise_xor.reduce(np.stack([sketches[i][1:] for i in rows]).reshape(len(rows), -1, length), axis=1)
+
+    total = np.zeros((len(left), len(right)), np.int64)
+    for n, rows in by_length(left).items():
+        for m, columns in by_length(right).items():
+            a, b = folded(left, rows, min(n, m)), folded(right, columns, min(n, m))
+            step = max(1, NUMBERS_AT_ONCE // b.size)
+            for start in range(0, len(a), step):
+                differ = np.bitwise_count(a[start : start + step, None, :] ^ b[None, :, :]).sum(2, dtype=np.int64)
+                total[np.ix_(rows[start : start + step], columns)] = differ
+    return total
+
+
+def _links_in_tile(linked: Callable[[list[np.ndarray], list[np.ndarray]], np.ndarray]):
+    """Links inside one tile; ``side`` 0 and 1 are its two blocks, 2 a whole group."""
+
+    def links_in_tile(tile: pd.DataFrame) -> pd.DataFrame:
         out = []
-        for _, part in tile.groupby("group", sort=False):
-            sets = [np.frombuffer(s, np.uint64) for s in part["shingles"]]
-            ids, copies, side = (part[c].to_numpy(np.int64) for c in ("doc_id", "copies", "side"))
+        tile = tile.sort_values("group", kind="stable")
+        group, every_id, every_copies, every_side = (tile[c].to_numpy(np.int64) for c in ("group", "doc_id", "copies", "side"))
+        content = [np.frombuffer(s, np.uint64) for s in tile["content"]]
+        ends = [*(np.flatnonzero(np.diff(group)) + 1), len(group)]
+        for start, end in zip([0, *ends], ends, strict=False):
+            sets, ids, copies, side = (x[start:end] for x in (content, every_id, every_copies, every_side))
             if side[0] == 2:
                 links = linked(sets, sets)
                 np.fill_diagonal(links, False)
@@ -157,7 +233,15 @@ def _similar(percent: int):
                 out.append(pd.DataFrame({"doc_id": ids[some], "root": _stars(links, ids)[some], "links": (links @ copies)[some]}))
         return pd.concat(out) if out else pd.DataFrame({"doc_id": [], "root": [], "links": []})
 
-    return similar
+    return links_in_tile
+
+
+def _compared(tiles: DataFrame, contents: DataFrame, links_in_tile: Callable[[pd.DataFrame], pd.DataFrame]) -> DataFrame:
+    """``doc_id``, ``root`` and ``links`` from every tile, with what is compared in the column ``content``."""
+    return (
+        tiles.join(contents, "doc_id").groupBy("a", "b", F.when(F.col("b") != -1, F.col("group")).alias("g"))
+        .applyInPandas(links_in_tile, "doc_id long, root long, links long")
+    )
 
 
 def _tiles(members: DataFrame, percent: int, block: int) -> DataFrame:
@@ -224,7 +308,7 @@ def join_similar(documents: DataFrame, words: int = 5, percent: int = 80, block:
     spark = documents.sparkSession
     described = stored(
         documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(
-            _describe(words, percent), "doc_id long, n_shingles long, sampled long, set_a long, set_b long, given array<long>"
+            _describe(words, percent), "doc_id long, n_shingles long, sampled long, set_a long, set_b long, given array<long>, sketch binary"
         ),
         "shingles",
     )
@@ -240,15 +324,11 @@ def join_similar(documents: DataFrame, words: int = 5, percent: int = 80, block:
 
     def full_sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in batched(frames, 1000):
-            yield pd.DataFrame({"doc_id": frame["doc_id"], "shingles": [shingle_set(t, words).tobytes() for t in frame["text"]]})
+            yield pd.DataFrame({"doc_id": frame["doc_id"], "content": [shingle_set(t, words).tobytes() for t in frame["text"]]})
 
     texts = documents.select("doc_id", "text").join(members.select("doc_id"), "doc_id", "left_semi")
-    shingles = stored(texts.mapInPandas(full_sets, "doc_id long, shingles binary"), "candidate-sets")
-    found = stored(
-        _tiles(members, percent, block).join(shingles, "doc_id").groupBy("a", "b", F.when(F.col("b") != -1, F.col("group")).alias("g"))
-        .applyInPandas(_similar(percent), "doc_id long, root long, links long"),
-        "links",
-    )
+    shingles = stored(texts.mapInPandas(full_sets, "doc_id long, content binary"), "candidate-sets")
+    found = stored(_compared(_tiles(members, percent, block), shingles, _similar(percent)), "links")
     component = connected_components(spark, found.select(F.col("doc_id").alias("src"), F.col("root").alias("dst")))
     links = found.groupBy("doc_id").agg(F.sum("links").alias("_links"))
     labelled = stored(

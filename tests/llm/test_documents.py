@@ -91,6 +91,37 @@ def test_large_groups_never_share_a_task(spark, monkeypatch):
     assert all(r.component_id == r.doc_id // 20 * 20 and r.links == 19 for r in got)
 
 
+def test_shared_passages_do_not_chain_groups(spark, monkeypatch):
+    similar = shingle_join._similar
+
+    def small(percent):
+        linked = similar(percent)
+
+        def checked(tile):
+            assert tile.groupby("group").size().max() <= 2
+            return linked(tile)
+
+        return checked
+
+    monkeypatch.setattr(shingle_join, "_similar", small)
+    # Each text ends with the passage that the next one starts with; the last two are near copies.
+    texts = [" ".join([*(f"p{i}w{j}" for j in range(30)), *(f"own{i}w{j}" for j in range(60)), *(f"p{i + 1}w{j}" for j in range(30))]) for i in range(40)]
+    rows = list(enumerate([*texts, texts[-1] + " end"]))
+    got = {r.doc_id: (r.component_id, r.links) for r in shingle_join.join_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: (i, 0) for i in range(39)} | {39: (39, 1), 40: (39, 1)}
+
+
+@pytest.mark.parametrize("sizes", [(1, 1), (40, 47), (60, 70), (900, 1050), (4000, 4200)])
+def test_sketches_differ_in_no_more_bits_than_sets_in_shingles(sizes):
+    draw = np.random.default_rng(3)
+    every = draw.integers(0, 2**63, sum(sizes), dtype=np.uint64)
+    for shared in {0, sizes[0] // 2, sizes[0]}:
+        first, second = every[: sizes[0]], every[sizes[0] - shared : sizes[0] - shared + sizes[1]]
+        bits = shingle_join._different_bits([shingle_join._sketch(first)], [shingle_join._sketch(second)])[0, 0]
+        assert bits <= sum(sizes) - 2 * shared
+        assert shared or bits > min(sizes) / 4
+
+
 def test_one_document_of_each_group_stays(corpus):
     rows, docs = corpus
     kept = shingle_join.one_of_each(docs)
