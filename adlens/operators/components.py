@@ -15,15 +15,17 @@ under the checkpoint root after every round: that cuts the lineage, keeps
 plan sizes flat, and lets a lost executor recompute from the last round.
 
 Labels are the smallest vertex of each component in the key type's natural
-order (binary order for strings).
+order (binary order for strings).  Vertices other than whole numbers are numbered
+in that order first, so that the rounds move numbers instead of long texts.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from adlens.session import remove_own_folder, work_folder
+from adlens.session import remove_own_folder, stored, work_folder
 
 DEFAULT_MAX_ROUNDS = 100
 
@@ -89,6 +91,26 @@ def connected_components(
     the rounds do not converge within ``max_rounds`` rather than returning
     partial labels.
     """
+    if isinstance(edges.schema["src"].dataType, IntegralType):
+        return _labels(spark, edges, vertices, max_rounds)
+    links = stored(_oriented(edges), "links")
+    ends = links.select(F.col("u").alias("id")).unionByName(links.select(F.col("v").alias("id")))
+    if vertices is not None:
+        ends = ends.unionByName(vertices.select("id"))
+    # Sorted partitions are numbered one after the other, so numbers are in the order of the vertices.
+    numbers = stored(ends.distinct().orderBy("id").select("id", F.monotonically_increasing_id().alias("no")), "vertex-numbers")
+    numbered = (
+        links.join(numbers.select(F.col("id").alias("u"), F.col("no").alias("src")), "u")
+        .join(numbers.select(F.col("id").alias("v"), F.col("no").alias("dst")), "v")
+    )
+    labels = _labels(spark, numbered.select("src", "dst"), numbers.select(F.col("no").alias("id")), max_rounds)
+    named = labels.select(F.col("id").alias("no"), F.col("component").alias("first")).join(numbers, "no")
+    firsts = stored(named.where(F.col("no") == F.col("first")).select("first", F.col("id").alias("component")), "component-names")
+    return stored(named.join(firsts, "first").select("id", "component"), "components-by-name")
+
+
+def _labels(spark: SparkSession, edges: DataFrame, vertices: DataFrame | None, max_rounds: int) -> DataFrame:
+    """:func:`connected_components` on the vertices as they are."""
     folder = work_folder(spark, "components")
     path = f"{folder}/round-0"
     _oriented(edges).write.parquet(path)
