@@ -154,12 +154,18 @@ def shared_identifiers(events: DataFrame, devices: int = 3) -> DataFrame:
     """``id`` of placeholders: identifiers seen with ``devices`` or more values of one identifier column.
 
     A device has one value per column, so more of them mean more devices.  Equal
-    sets of identifiers are looked at once.  Distinct values are spread over all
-    tasks before they are counted, so a placeholder on most events is no hot key.
+    sets of identifiers are looked at once, and only identifiers in enough of them.
+    Distinct values are spread over all tasks before they are counted, so a
+    placeholder on most events is no hot key.
     """
     columns = [F.when(non_blank(c), F.struct(F.lit(i).alias("column"), F.xxhash64(c).alias("value"))) for i, c in enumerate(id_columns())]
     sets = stored(events_with_ids(events.select(*id_columns())).select("ids", F.array_compact(F.array(*columns)).alias("values")).distinct(), "identifier-sets")
-    seen = sets.select(F.explode("ids").alias("id"), "values").select("id", F.inline("values")).distinct()
+    # A set has one value per column, so it takes as many sets as values.
+    often = sets.select(F.explode("ids").alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("sets")).where(F.col("sets") >= devices)
+    seen = (
+        sets.select(F.explode("ids").alias("id"), "values").join(stored(often.select("id"), "frequent-identifiers"), "id", "left_semi")
+        .select("id", F.inline("values")).distinct()
+    )
     return seen.groupBy("id", "column").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= devices).select("id").distinct()
 
 
@@ -171,9 +177,10 @@ def split_identities(spark: SparkSession, events: DataFrame, devices: int = 3) -
     """
     fused = identity_components(spark, events).withColumnRenamed("component", "fused_component")
     shared = stored(shared_identifiers(events, devices), "shared-identifiers")
-    sets = events_with_ids(events.select(*id_columns())).select("ids").distinct()
-    own = sets.select("ids", F.explode("ids").alias("id")).join(shared, "id", "left_anti")
-    # The other identifiers of an event are linked to the smallest of them.
-    first = own.groupBy("ids").agg(F.min("id").alias("src"))
-    links = own.join(first, "ids").select("src", F.col("id").alias("dst")).distinct()
+    sets = events_with_ids(events.select(*id_columns())).select(F.array_sort("ids").alias("ids")).distinct()
+    numbered = stored(sets.select(F.monotonically_increasing_id().alias("set"), "ids"), "numbered-sets")
+    own = numbered.select("set", F.explode("ids").alias("id")).join(shared, "id", "left_anti")
+    # The other identifiers of an event, at most fifteen, are linked to the smallest of them.
+    kept = own.groupBy("set").agg(F.collect_list("id").alias("ids"))
+    links = kept.select(F.array_min("ids").alias("src"), F.explode("ids").alias("dst")).distinct()
     return fused.join(connected_components(spark, links), "id", "left").select("id", "component", "fused_component")
