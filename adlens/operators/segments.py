@@ -3,6 +3,8 @@
 Users with the same profile are one point with a weight.  Starting centres come
 from a small sample of the profiles; all rounds after that cover every profile.
 Centres are a table with one row per tag, so they may have any number of tags.
+The profiles' tags are stored dealt by profile; a round moves one row per profile
+and the centres, not the tags.
 """
 
 from __future__ import annotations
@@ -15,10 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlens.operators.profiles import identified
-from adlens.session import stored
+from adlens.session import stored, stored_by
 
 log = logging.getLogger(__name__)
 
+#: Centres of up to this many tags (about 100 bytes each) are sent to every executor; of more, Spark picks the join.
+SENT_TAGS = 1_000_000
+
 
 def _scaled_profiles(profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(user_id, profile)`` and ``(profile, users, tags)``; equal profiles of length 1 share the key ``profile``."""
@@ -67,7 +72,9 @@ def _starting_centres(sample: pd.DataFrame, segments: int, rounds: int = 20) ->
 
 def _assigned(entries: DataFrame, centres: DataFrame, segments: int) -> DataFrame:
     """``(profile, users, segment, distance)``: the nearest centre of every profile."""
-    squares = centres.agg(*[F.coalesce(F.sum(F.col("centre")[s] * F.col("centre")[s]), F.lit(0.0)) for s in range(segments)]).first()
+    tags, *squares = centres.agg(F.count(F.lit(1)), *[F.coalesce(F.sum(F.col("centre")[s] * F.col("centre")[s]), F.lit(0.0)) for s in range(segments)]).first()
+    if tags <= SENT_TAGS:
+        centres = F.broadcast(centres)
     dots = [F.coalesce(F.sum(F.col("weight") * F.col("centre")[s]), F.lit(0.0)) for s in range(segments)]
     distances = [F.struct((F.lit(float(square)) - 2 * dot).alias("distance"), F.lit(s).alias("segment")) for s, (square, dot) in enumerate(zip(squares, dots, strict=True))]
     nearest = entries.join(centres, "tag", "left").groupBy("profile", "users").agg(F.array_min(F.array(*distances)).alias("nearest"))
@@ -102,13 +109,13 @@ def audience_segments(profiles: DataFrame, segments: int = 8, unsettled: float =
         return members.select("user_id", F.lit(0).alias("segment"))
     tags, start = _starting_centres(drawn, segments)
     segments = len(start)
-    entries = stored(points.select("profile", "users", F.inline("tags")), "profile-tags")
+    entries = stored_by(points.select("profile", "users", F.inline("tags")), "profile-tags", "profile")
     centres = spark.createDataFrame(list(zip(tags, start.T.tolist(), strict=True)), "tag string, centre array<double>")
     current = _filled(_assigned(entries, centres, segments), segments)
     for _ in range(max_rounds):
         sizes = {r["segment"]: r["users"] for r in current.groupBy("segment").agg(F.sum("users").alias("users")).collect()}
         mean = [F.sum(F.when(F.col("segment") == s, F.col("weight") * F.col("users")).otherwise(0.0)) / sizes.get(s, 1) for s in range(segments)]
-        centres = stored(entries.join(current.select("profile", "segment"), "profile").groupBy("tag").agg(F.array(*mean).alias("centre")), "centres")
+        centres = stored(entries.join(current.select("profile", "segment").hint("shuffle_hash"), "profile").groupBy("tag").agg(F.array(*mean).alias("centre")), "centres")
         following = _assigned(entries, centres, segments)
         moved = F.sum(F.when(F.col("segment") != F.col("before"), F.col("users")).otherwise(0)) / F.sum("users")
         share = following.join(current.select("profile", F.col("segment").alias("before")), "profile").agg(moved).first()[0]
